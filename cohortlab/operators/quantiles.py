@@ -18,11 +18,11 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions import columns as C
-from cohortlab.sources.storage import bounded_broadcast
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], ranges: int = 64) -> DataFrame:
@@ -41,7 +41,8 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], range
     )
     within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     out = ranged.withColumns({f"_in_{c}": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in sum_cols})
-    out = out.join(bounded_broadcast(offsets, max_rows=ranges + 1), "_range")
+    # One row per value range, at most ``ranges`` rows: a size bound fixed by the parameter.
+    out = out.join(F.broadcast(offsets), "_range")
     return out.select(
         *df.columns, *[(F.col(f"_off_{c}") + F.col(f"_in_{c}")).alias(f"before_{c}") for c in sum_cols]
     )
@@ -63,16 +64,21 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], ranges:
         .groupBy(F.col(column).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    m = values.agg(F.sum("_n")).first()[0] or 0
-    if m == 0:
-        return [None for _ in probs]
-    positions = [max(1, math.ceil(Fraction(str(q)) * m)) for q in probs]
-    ranked = running_totals(values, "_v", ["_n"], ranges)
-    hit = None
-    for p in set(positions):
-        cond = (F.col("before__n") < p) & (F.col("before__n") + F.col("_n") >= p)
-        hit = cond if hit is None else (hit | cond)
-    rows = ranked.where(hit).select("_v", "before__n", "_n").collect()
+    # Three jobs read the distinct values: keep them rather than rescan the input.
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        m = values.agg(F.sum("_n")).first()[0] or 0
+        if m == 0:
+            return [None for _ in probs]
+        positions = [max(1, math.ceil(Fraction(str(q)) * m)) for q in probs]
+        ranked = running_totals(values, "_v", ["_n"], ranges)
+        hit = None
+        for p in set(positions):
+            cond = (F.col("before__n") < p) & (F.col("before__n") + F.col("_n") >= p)
+            hit = cond if hit is None else (hit | cond)
+        rows = ranked.where(hit).select("_v", "before__n", "_n").collect()
+    finally:
+        values.unpersist()
     found = {}
     for r in rows:
         for p in positions:

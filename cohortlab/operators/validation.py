@@ -28,7 +28,7 @@ def known_sites(sites: DataFrame) -> DataFrame:
 
 def with_site(df: DataFrame, sites: DataFrame, code_col: str = "site_code") -> DataFrame:
     """Add ``site``: the canonical code when it names a known site, else null."""
-    lookup = bounded_broadcast(known_sites(sites))
+    lookup = bounded_broadcast(known_sites(sites), source=sites.select("site_code"))
     keyed = df.withColumn("_site_key", C.canonical_code(code_col))
     return keyed.join(lookup, keyed["_site_key"] == lookup[SITE], "left").drop("_site_key")
 

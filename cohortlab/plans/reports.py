@@ -131,7 +131,7 @@ def by_site(featured: DataFrame, sites: DataFrame) -> DataFrame:
         ("n", "count", ""), ("mean_weekly_km", "mean", "weekly_km"), ("ckd_pct", "pct", "ckd_risk"),
         ("diabetes_pct", "pct", "diabetes_risk"), ("obesity_pct", "pct", "obese"),
     ], by=["site_code"])
-    info = bounded_broadcast(sites.select(C.canonical_code("site_code").alias("site_code"), "region", "site_name"))
+    info = bounded_broadcast(sites.select(C.canonical_code("site_code").alias("site_code"), "region", "site_name"), source=sites.select("site_code"))
     return per_site.join(info, "site_code", "left").select(
         "site_code", "region", "site_name", "n", "mean_weekly_km", "ckd_pct", "diabetes_pct", "obesity_pct"
     )

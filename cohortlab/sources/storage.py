@@ -38,13 +38,15 @@ def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     return os.path.join(shared_folder(spark), "cohortlab", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, source: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the table is returned
-    unmarked, so the join falls back to a shuffled join chosen by the planner.
+    The check counts at most ``max_rows + 1`` rows of ``source`` (by default ``df`` itself);
+    pass the table ``df`` is derived from when ``df`` never has more rows than it, such as a
+    projection or a distinct of it, so the check costs one narrow scan. Beyond the bound the
+    table is returned unmarked and the join falls back to a shuffled join.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (source if source is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
