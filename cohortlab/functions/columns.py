@@ -142,10 +142,19 @@ def ln1p(c: ColumnOrName) -> Column:
     return F.log1p(col(c))
 
 
+# White space trimmed from codes: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def canonical_code(c: ColumnOrName) -> Column:
-    """Trim white space (tabs included) and upper-case; empty becomes null."""
-    trimmed = F.upper(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
-    return F.when(F.length(trimmed) > 0, trimmed)
+    """Trim white space (tabs included) and upper-case; empty becomes null.
+
+    Full Unicode upper-casing is costly per row, and most codes arrive upper-case already,
+    so it runs only on codes holding something other than capitals and digits.
+    """
+    trimmed = F.btrim(col(c), F.lit(WHITE_SPACE))
+    upper = F.when(trimmed.rlike("^[A-Z0-9]*$"), trimmed).otherwise(F.upper(trimmed))
+    return F.when(F.length(trimmed) > 0, upper)
 
 
 def utc_date(ts: ColumnOrName) -> Column:

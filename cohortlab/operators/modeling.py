@@ -103,22 +103,27 @@ def fit_models(
     min_partitions: int | None = None,
     scaler: StandardScalerModel | None = None,
 ) -> FittedModels:
-    """Fit the scaler on train rows (unless given), then both classifiers on the scaled train rows."""
+    """Fit the scaler on train rows (unless given), then both classifiers on the scaled train rows.
+
+    The assembled train rows are persisted once and serve the class check, the scaler and
+    both fits; they are released before returning.
+    """
     features = tuple(features)
-    check_two_classes(train, label)
     spark = train.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
     rows = assembler(features).transform(train.select(*features, F.col(label).cast("double").alias(label)))
     if rows.rdd.getNumPartitions() < want:
         rows = rows.repartition(want)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.select(RAW, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        check_two_classes(rows, label)
         if scaler is None:
             scaler = StandardScaler(inputCol=RAW, outputCol=FEATURES, withMean=True, withStd=True).fit(rows)
         scaled = scaler.transform(rows).select(FEATURES, label).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, **(logistic_params or P.LOGISTIC_PARAMS)).fit(scaled)
-            rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=label, **(forest_params or P.FOREST_PARAMS)).fit(scaled)
+            forest = {"cacheNodeIds": True, **(forest_params or P.FOREST_PARAMS)}
+            rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=label, **forest).fit(scaled)
         finally:
             scaled.unpersist()
     finally:

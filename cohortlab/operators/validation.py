@@ -18,6 +18,7 @@ from cohortlab.functions import study as S
 from cohortlab.sources.storage import bounded_broadcast
 
 REASONS = "reasons"
+ACCEPTED = "accepted"
 SITE = "site"  # canonical, known site code; null when unknown
 
 
@@ -33,25 +34,42 @@ def with_site(df: DataFrame, sites: DataFrame, code_col: str = "site_code") -> D
     return keyed.join(lookup, keyed["_site_key"] == lookup[SITE], "left").drop("_site_key")
 
 
-def reasons(
+def checks(
     measures: Sequence[str] = P.MEASURES,
     codes: Sequence[str] = P.CODE_COLUMNS,
     key: str = "person_id",
-) -> Column:
-    """Sorted ``rule:column`` strings of every rule broken; empty when the row is accepted.
+) -> list[tuple[str, Column]]:
+    """Every rule as (``rule:column`` reason, condition that breaks it), sorted by reason.
 
     Rules: ``missing_person`` (null key), ``unknown_site`` (no known canonical site),
     ``bad_code`` (a 0/1 code that is neither null, 0 nor 1) and ``out_of_range`` (a measure
     that is NaN or outside its declared range; null is accepted).
     """
-    checks: list[tuple[Column, str]] = [
-        (F.col(key).isNull(), f"missing_person:{key}"),
-        (F.col(SITE).isNull(), "unknown_site:site_code"),
+    found: list[tuple[str, Column]] = [
+        (f"missing_person:{key}", F.col(key).isNull()),
+        ("unknown_site:site_code", F.col(SITE).isNull()),
     ]
-    checks += [(S.bad_code(c), f"bad_code:{c}") for c in codes]
-    checks += [(S.out_of_range(m), f"out_of_range:{m}") for m in measures]
-    flagged = F.array(*[F.when(cond, F.lit(name)) for cond, name in checks])
-    return F.array_sort(F.array_compact(flagged))
+    found += [(f"bad_code:{c}", S.bad_code(c)) for c in codes]
+    found += [(f"out_of_range:{m}", S.out_of_range(m)) for m in measures]
+    return sorted(found, key=lambda item: item[0])
+
+
+def is_accepted(rules: Sequence[tuple[str, Column]]) -> Column:
+    """True when no rule is broken: one code-generated conjunction, no arrays."""
+    broken = None
+    for _, cond in rules:
+        broken = cond if broken is None else (broken | cond)
+    return ~broken
+
+
+def reasons(rules: Sequence[tuple[str, Column]]) -> Column:
+    """Sorted ``rule:column`` strings of every broken rule; empty when none is.
+
+    The rules come sorted, and ``concat_ws`` skips the nulls of unbroken rules, so the
+    array is built in order without sorting or filtering per row.
+    """
+    joined = F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in rules])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
 def validate(
@@ -59,27 +77,28 @@ def validate(
     sites: DataFrame,
     codes: Sequence[str] = P.CODE_COLUMNS,
 ) -> DataFrame:
-    """Add ``site`` and ``reasons`` to raw rows."""
-    return with_site(df, sites).withColumn(REASONS, reasons(codes=codes))
+    """Add ``site`` and ``accepted``; rejected rows get their ``reasons`` from :func:`rejected`."""
+    return with_site(df, sites).withColumn(ACCEPTED, is_accepted(checks(codes=codes)))
 
 
 def accepted(validated: DataFrame) -> DataFrame:
     """Rows breaking no rule, with ``site_code`` replaced by its canonical form."""
     return (
-        validated.where(F.size(REASONS) == 0)
+        validated.where(F.col(ACCEPTED))
         .withColumn("site_code", F.col(SITE))
-        .drop(SITE, REASONS)
+        .drop(SITE, ACCEPTED)
     )
 
 
-def rejected(validated: DataFrame, id_col: str, time_col: str) -> DataFrame:
+def rejected(validated: DataFrame, id_col: str, time_col: str, codes: Sequence[str] = P.CODE_COLUMNS) -> DataFrame:
     """Each rejected row once per id: id, person, site as received, arrival time and reasons.
 
-    Rows with the same id are copies, so only the small rejected share is shuffled.
+    Reasons are derived for rejected rows only, and rows with the same id are copies, so
+    only the small rejected share is shuffled.
     """
     return (
-        validated.where(F.size(REASONS) > 0)
-        .select(id_col, "person_id", "site_code", time_col, REASONS)
+        validated.where(~F.col(ACCEPTED))
+        .select(id_col, "person_id", "site_code", time_col, reasons(checks(codes=codes)).alias(REASONS))
         .dropDuplicates([id_col])
     )
 

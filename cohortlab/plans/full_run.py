@@ -26,7 +26,7 @@ SUMMARY_SCHEMA = (
 
 def run_study(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run every step of the study once and return its one-row summary."""
-    study = Study(spark, data_dir, work_dir)
+    study = Study(spark, data_dir, work_dir, save_models=True)
     out = study.work_dir
     featured = study.featured  # validates, quarantines and writes the cohort table
 

@@ -45,7 +45,7 @@ def score_batch(requests: DataFrame, sites: DataFrame, forest: PipelineModel, sc
     """
     spark = requests.sparkSession
     checked = validate_requests(requests, sites)
-    tables.write_table(validation.rejected(checked, "request_id", "requested_at"), quarantine_path)
+    tables.write_table(validation.rejected(checked, "request_id", "requested_at", codes=P.INTAKE_CODE_COLUMNS), quarantine_path)
     accepted = validation.accepted(checked).dropDuplicates(["request_id"])
     tables.write_table(score_requests(accepted, forest), scores_path)
     return spark.read.parquet(scores_path)

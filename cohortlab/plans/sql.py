@@ -24,7 +24,7 @@ def _code_ok(c: str, alias: str = "f") -> str:
     return f"({alias}.{c} IS NULL OR {alias}.{c} IN (0, 1))"
 
 
-CANONICAL_SITE = "nullif(upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '')"
+CANONICAL_SITE = "nullif(upper(trim({c}, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))), '')"
 
 
 def accepted_forms_sql(table: str = "survey_submissions", codes=P.CODE_COLUMNS, where: str = "TRUE") -> str:

@@ -1,8 +1,8 @@
 """One run of the study over a data folder, owning what it materializes.
 
 The cohort is written once as a table and read back, which cuts lineage to the raw forms:
-every later report scans that table with column pruning. Models are fitted once, saved to
-the run folder, and shared by every scoring job. ``study_for`` keeps one run per data folder
+every later report scans that table with column pruning. Models are fitted once (and saved
+to the run folder when asked) and shared by every scoring job. ``study_for`` keeps one run per data folder
 and Spark application, so jobs of the same session reuse what earlier jobs built.
 """
 
@@ -22,10 +22,11 @@ from cohortlab.sources.storage import new_run_folder
 
 
 class Study:
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None, save_models: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.work_dir = work_dir or new_run_folder(spark, "study")
+        self.save_models = save_models
         self.jobs = CohortJobs(spark, data_dir, self.work_dir)
 
     @cached_property
@@ -64,14 +65,21 @@ class Study:
     @cached_property
     def scaler(self):
         """Means and sample deviations of the 29 features over train rows only."""
+        if "models" in self.__dict__:
+            return self.models.scaler
         return modeling.fit_scaler(self.train)
 
     @cached_property
     def models(self) -> modeling.FittedModels:
-        fitted = modeling.fit_models(self.train, scaler=self.scaler)
-        fitted.save(os.path.join(self.work_dir, "models"))
+        fitted = modeling.fit_models(self.train, scaler=self.__dict__.get("scaler"))
+        if self.save_models:
+            fitted.save(self.models_path)
         return fitted
 
+    @property
+    def models_path(self) -> str:
+        return os.path.join(self.work_dir, "models")
+
     @property
     def featured_test(self) -> DataFrame:
         """Featured cohort rows of test persons that are usable for modelling."""

@@ -13,6 +13,7 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab import presets as P
 from cohortlab.operators import validation
 from cohortlab.plans.intake import score_requests, validate_requests
 from cohortlab.sources import schemas, tables
@@ -37,7 +38,7 @@ def intake_scoring_stream(
     tag = os.path.basename(out_root)
     run_to_end(
         parquet_sink(score_requests(accepted, forest), scores_path, scores_ckpt, f"intake-scores-{tag}"),
-        parquet_sink(validation.rejected(checked, "request_id", "requested_at"), quarantine_path, quarantine_ckpt, f"intake-quarantine-{tag}"),
+        parquet_sink(validation.rejected(checked, "request_id", "requested_at", codes=P.INTAKE_CODE_COLUMNS), quarantine_path, quarantine_ckpt, f"intake-quarantine-{tag}"),
     )
     return spark.read.parquet(scores_path)
 

@@ -40,7 +40,9 @@ def sites(spark):
 
 def reasons_of(spark, *changes):
     checked = validation.validate(forms(spark, *changes), sites(spark))
-    return {r["submission_id"]: list(r["reasons"]) for r in checked.collect()}
+    got = {r["submission_id"]: [] for r in validation.accepted(checked).collect()}
+    got.update({r["submission_id"]: list(r["reasons"]) for r in validation.rejected(checked, "submission_id", "received_at").collect()})
+    return got
 
 
 def test_valid_form_has_no_reasons(spark):
