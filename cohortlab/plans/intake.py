@@ -68,7 +68,10 @@ def paired_outcomes(scores: DataFrame, followups: DataFrame) -> DataFrame:
     last_check = latest.latest_per_key(
         followups, "person_id", ("observed_at", "followup_id"), ("observed_at", "followup_id", "ckd_confirmed")
     )
-    return last_score.join(last_check, "person_id")
+    # Both sides grow with the number of persons and are already hash-partitioned by person
+    # from their aggregates, so a sort-merge join pairs them without another shuffle and
+    # without gathering either side on the driver.
+    return last_score.join(last_check.hint("merge"), "person_id")
 
 
 def _paired(spark: SparkSession, data_dir: str) -> DataFrame:

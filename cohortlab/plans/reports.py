@@ -389,3 +389,17 @@ ROC_AUC_FORMULA_SQL = (
     "SELECT CAST(n AS BIGINT) AS n, CAST(np AS BIGINT) AS n_pos, CASE WHEN np > 0 AND np < n THEN "
     "(rs - np * (np + 1) / 2.0) / (np * (n - np)) END AS auc FROM s"
 )
+
+
+def _dose_response_sql() -> str:
+    from cohortlab.plans.person_features import WEEKLY_KM_QUINTILES_SQL
+
+    return (
+        "SELECT q.km_bucket, avg(c.weekly_km) AS avg_km_wk, avg(c.bmi) AS mean_bmi, avg(c.sbp) AS mean_sbp, "
+        "100.0 * avg(CAST(c.ckd_risk AS DOUBLE)) AS ckd_pct, avg(c.sleep_hrs) AS sleep_hrs, avg(c.stress_score) AS stress, "
+        f"CAST(count(*) AS BIGINT) AS n FROM ({WEEKLY_KM_QUINTILES_SQL}) q JOIN {_F} c ON c.person_id = q.person_id "
+        "GROUP BY q.km_bucket"
+    )
+
+
+DOSE_RESPONSE_SQL = _dose_response_sql()

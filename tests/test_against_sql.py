@@ -47,6 +47,7 @@ CASES = {
     "confusion_counts": (reports.confusion_counts, reports.CONFUSION_COUNTS_SQL),
     "calibration_by_band": (reports.calibration_by_band, reports.CALIBRATION_BY_BAND_SQL),
     "roc_auc_formula": (reports.roc_auc_formula, reports.ROC_AUC_FORMULA_SQL),
+    "dose_response": (reports.dose_response, reports.DOSE_RESPONSE_SQL),
     "streaming_ingest_cohort": (cohort_stream.streaming_ingest_cohort, cohort.INGEST_COHORT_SQL),
     "streaming_site_prevalence": (site_stream.streaming_site_prevalence, site_stream.STREAMING_SITE_PREVALENCE_SQL),
 }

@@ -124,3 +124,19 @@ def test_utc_month_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(got) == "2024-01-01"  # 2024-01-31 23:59:59 UTC
+
+
+def test_long_report_labels(spark):
+    from cohortlab.operators.reports import to_long
+
+    report = spark.createDataFrame(
+        [(1.0, 0, 5, 2.5), (None, 1, 7, None), (4.0, None, 1, 1.0)], "km_bucket double, flag int, n bigint, mean double"
+    )
+    rows = {(r["group_label"], r["measure"]): r["value"] for r in to_long(report, "r", ["km_bucket", "flag"]).collect()}
+    assert rows == {
+        ("1|0", "n"): 5.0, ("1|0", "mean"): 2.5,
+        ("null|1", "n"): 7.0, ("null|1", "mean"): None,
+        ("4|null", "n"): 1.0, ("4|null", "mean"): 1.0,
+    }
+    one = to_long(report.limit(1).select("n"), "one", []).collect()
+    assert [(r["report"], r["group_label"], r["measure"]) for r in one] == [("one", None, "n")]
