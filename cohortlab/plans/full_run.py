@@ -1,7 +1,8 @@
 """The whole study in one call: raw forms to cohort, reports, models, tiers and export.
 
 Every artifact is written below one run folder: the quarantine and cohort tables, the long
-report table, both fitted pipelines, the tier table and the scored export. The returned row
+report table, both fitted pipelines, the tier table and the scored export. Test persons are
+scored once by both models, and that narrow table feeds the comparison, export and tiers. The returned row
 summarizes the run. Unlike a fixed choice, the best model is the one with the higher test
 AUC (ties to the forest), and the export and tiers use the forest, as the study does.
 """
@@ -10,10 +11,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.plans.models import compare_models, export_scored, top_importances
+from cohortlab import presets as P
+from cohortlab.plans.models import comparison_table, top_importances
 from cohortlab.plans.reports import runner_share_report, suite_table, tier_table
 from cohortlab.plans.study import Study
 from cohortlab.sources import tables
@@ -31,9 +34,17 @@ def run_study(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
     featured = study.featured  # validates, quarantines and writes the cohort table
 
     tables.write_table(suite_table(featured), os.path.join(out, "reports"))
-    comparison = {r["model"]: r for r in compare_models(spark, study).collect()}
-    export_scored(study, os.path.join(out, "scored_export"))
-    tables.write_table(tier_table(study.forest_scores(study.featured_test), "ckd_pred_prob"), os.path.join(out, "tier_calibration"))
+
+    # Test persons are scored once by both models; the narrow scored table serves the model
+    # comparison, the export and the tier table, and is released afterwards.
+    scored = study.forest_scores(study.logistic_scores(study.featured_test))
+    scored = scored.select(*P.EXPORT_COLUMNS, "lr_prob").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        comparison = {r["model"]: r for r in comparison_table(spark, scored).collect()}
+        tables.write_table(scored.select(*P.EXPORT_COLUMNS), os.path.join(out, "scored_export"))
+        tables.write_table(tier_table(scored, "ckd_pred_prob"), os.path.join(out, "tier_calibration"))
+    finally:
+        scored.unpersist()
 
     share = runner_share_report(featured).first()
     top = top_importances(spark, study.models, k=1).first()

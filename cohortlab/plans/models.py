@@ -77,28 +77,36 @@ def _hit_rate(prob: str):
     return F.avg((metrics.predict_above(prob, 0.5) == F.col("ckd_risk")).cast("double"))
 
 
+PROBS = (("logistic_regression", "lr_prob"), ("random_forest", "ckd_pred_prob"))
+
+
+def comparison_table(spark: SparkSession, both: DataFrame) -> DataFrame:
+    """AUC (exact, ties half) and accuracy per model from rows holding ckd_risk and both
+    probabilities; ``both`` should be persisted by the caller, as it is read three times."""
+    agg = both.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("ckd_risk") == 1).alias("n_pos"),
+        *[_hit_rate(p).alias(name) for name, p in PROBS],
+    ).first()
+    two_classes = 0 < agg["n_pos"] < agg["n"]
+    rows = [
+        (name, int(agg["n"]), metrics.roc_auc(both, "ckd_risk", p, bins=0, checked=True) if two_classes else None, agg[name])
+        for name, p in PROBS
+    ]
+    return spark.createDataFrame(rows, "model string, n_test bigint, auc double, accuracy double")
+
+
 def compare_models(spark: SparkSession, study: Study) -> DataFrame:
     """AUC (exact, ties half) and accuracy of both classifiers on the same test rows.
 
     Both models score the test rows in one projection, which is persisted while one
     aggregate gives the counts and both accuracies and the evaluator gives each AUC.
     """
-    probs = (("logistic_regression", "lr_prob"), ("random_forest", "ckd_pred_prob"))
-    both = study.forest_scores(study.logistic_scores(study.test)).select("ckd_risk", *[p for _, p in probs])
+    both = study.forest_scores(study.logistic_scores(study.test)).select("ckd_risk", *[p for _, p in PROBS])
     both = both.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        agg = both.agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("ckd_risk") == 1).alias("n_pos"),
-            *[_hit_rate(p).alias(name) for name, p in probs],
-        ).first()
-        two_classes = 0 < agg["n_pos"] < agg["n"]
-        rows = [
-            (name, int(agg["n"]), metrics.roc_auc(both, "ckd_risk", p, bins=0, checked=True) if two_classes else None, agg[name])
-            for name, p in probs
-        ]
+        return comparison_table(spark, both)
     finally:
         both.unpersist()
-    return spark.createDataFrame(rows, "model string, n_test bigint, auc double, accuracy double")
 
 
 def train_ckd_models(spark: SparkSession, data_dir: str) -> DataFrame:

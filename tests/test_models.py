@@ -136,3 +136,10 @@ def test_full_study_summary(spark, sf0001, scratch):
     assert row["runner_pct"] == pytest.approx(share)
     written = spark.read.parquet(f"{scratch}/reports")
     assert written.select("report").distinct().count() == len(reports.SUITE)
+    exported = spark.read.parquet(f"{scratch}/scored_export")
+    assert exported.columns == list(P.EXPORT_COLUMNS)
+    assert exported.count() == study_for(spark, sf0001).test.count()
+    tiers = spark.read.parquet(f"{scratch}/tier_calibration").collect()
+    assert sum(t["n"] for t in tiers) == exported.count()
+    compared = {r["model"]: r for r in models.train_ckd_models(spark, sf0001).collect()}
+    assert row["best_auc"] == pytest.approx(compared[row["best_model"]]["auc"])
