@@ -32,6 +32,7 @@ def forms(spark, *changes):
 
 
 def sites(spark):
+    # Made-up sites for the test.
     return spark.createDataFrame(
         [("AB123", "North Clinic", "North", dt.date(2020, 1, 1), True, 100), ("CD456", "South Clinic", "South", dt.date(2019, 1, 1), False, None)],
         schemas.COLLECTION_SITES,
