@@ -14,7 +14,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab import presets as P
 from cohortlab.operators import features as feats
 from cohortlab.operators import modeling
 from cohortlab.plans.cohort import CohortJobs, Ingested
@@ -107,7 +106,3 @@ def study_for(spark: SparkSession, data_dir: str) -> Study:
 def forget_studies() -> None:
     """Drop every kept study, so the next job starts from the raw tables."""
     _STUDIES.clear()
-
-
-def feature_names() -> tuple[str, ...]:
-    return P.MODEL_FEATURES
