@@ -9,6 +9,7 @@ and Spark application, so jobs of the same session reuse what earlier jobs built
 from __future__ import annotations
 
 import os
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,14 @@ class Study:
         self.work_dir = work_dir or new_run_folder(spark, "study")
         self.save_models = save_models
         self.jobs = CohortJobs(spark, data_dir, self.work_dir)
+        self._lock = threading.RLock()
 
     @cached_property
     def ingested(self) -> Ingested:
-        return self.jobs.ingest()
+        with self._lock:
+            if "_ingested" not in self.__dict__:
+                self._ingested = self.jobs.ingest()
+            return self._ingested
 
     @property
     def cohort(self) -> DataFrame:
@@ -70,10 +75,13 @@ class Study:
 
     @cached_property
     def models(self) -> modeling.FittedModels:
-        fitted = modeling.fit_models(self.train, scaler=self.__dict__.get("scaler"))
-        if self.save_models:
-            fitted.save(self.models_path)
-        return fitted
+        with self._lock:
+            if "_models" not in self.__dict__:
+                fitted = modeling.fit_models(self.train, scaler=self.__dict__.get("scaler"))
+                if self.save_models:
+                    fitted.save(self.models_path)
+                self._models = fitted
+            return self._models
 
     @property
     def models_path(self) -> str:
@@ -93,16 +101,19 @@ class Study:
 
 
 _STUDIES: dict[tuple[str, str], Study] = {}
+_STUDIES_LOCK = threading.Lock()
 
 
 def study_for(spark: SparkSession, data_dir: str) -> Study:
-    """The session's study of ``data_dir``, built on first use."""
+    """The session's study of ``data_dir``, built on first use; safe to call from threads."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _STUDIES:
-        _STUDIES[key] = Study(spark, data_dir)
-    return _STUDIES[key]
+    with _STUDIES_LOCK:
+        if key not in _STUDIES:
+            _STUDIES[key] = Study(spark, data_dir)
+        return _STUDIES[key]
 
 
 def forget_studies() -> None:
     """Drop every kept study, so the next job starts from the raw tables."""
-    _STUDIES.clear()
+    with _STUDIES_LOCK:
+        _STUDIES.clear()
