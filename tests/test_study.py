@@ -22,5 +22,5 @@ def test_threads_share_one_study_and_one_ingest(spark, sf0001):
         t.join()
     assert len({id(s) for s in studies}) == 1
     assert len(set(results)) == 1 and results[0] > 0
-    written = [d for d in os.listdir(studies[0].work_dir) if d.startswith("cohort")]
+    written = [d for d in os.listdir(studies[0].work_dir.removeprefix("file:")) if d.startswith("cohort")]
     assert sorted(written) == ["cohort", "cohort_quarantine"]
