@@ -9,6 +9,7 @@ each other.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,17 @@ class NoSharedFolder(RuntimeError):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder the session was configured with."""
+    """The checkpoint folder the session was configured with.
+
+    A session running in local mode, where every task shares one machine, gets a fresh
+    temporary folder when it names none; any other session must name a shared one.
+    """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = sc.getConf().get("spark.checkpoint.dir", None)
+        if not folder and sc.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="cohortlab-")
         if folder:
             sc.setCheckpointDir(folder)
             folder = sc.getCheckpointDir()
