@@ -142,12 +142,13 @@ def ln1p(c: ColumnOrName) -> Column:
     return F.log1p(col(c))
 
 
-# White space trimmed from codes: space, tab, line feed, carriage return, form feed, vertical tab.
-WHITE_SPACE = " \t\n\r\f\u000b"
+# White space trimmed from codes: every character Unicode counts as white space, the
+# non-breaking and the ideographic space included. None lies beyond U+3000.
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 
 def canonical_code(c: ColumnOrName) -> Column:
-    """Trim white space (tabs included) and upper-case; empty becomes null.
+    """Trim white space (tabs and non-breaking spaces included) and upper-case; empty becomes null.
 
     Full Unicode upper-casing is costly per row, and most codes arrive upper-case already,
     so it runs only on codes holding something other than capitals and digits.

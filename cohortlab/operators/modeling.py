@@ -110,10 +110,9 @@ def fit_models(
     """
     features = tuple(features)
     spark = train.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
     rows = assembler(features).transform(train.select(*features, F.col(label).cast("double").alias(label)))
-    if rows.rdd.getNumPartitions() < want:
-        rows = rows.repartition(want)
+    if min_partitions:
+        rows = rows.repartition(min_partitions)
     rows = rows.select(RAW, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_two_classes(rows, label)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cohortlab import presets as P
 from cohortlab.functions import columns as C
 from cohortlab.functions import study as S
-from cohortlab.sources.storage import bounded_broadcast
 
 REASONS = "reasons"
 ACCEPTED = "accepted"
@@ -29,7 +28,7 @@ def known_sites(sites: DataFrame) -> DataFrame:
 
 def with_site(df: DataFrame, sites: DataFrame, code_col: str = "site_code") -> DataFrame:
     """Add ``site``: the canonical code when it names a known site, else null."""
-    lookup = bounded_broadcast(known_sites(sites), source=sites.select("site_code"))
+    lookup = known_sites(sites)
     keyed = df.withColumn("_site_key", C.canonical_code(code_col))
     return keyed.join(lookup, keyed["_site_key"] == lookup[SITE], "left").drop("_site_key")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,7 @@ def merge_batch(
     A new person is inserted; an existing person's row is replaced only by an accepted form
     later by (received_at, submission_id). Rejected forms of the batch are written to
     ``quarantine_root/batch_id=<batch_id>``, replacing an earlier run of the same batch.
+    The merged rows are materialized before the table is replaced.
     """
     checked = validation.validate(batch, sites)
     tables.write_table(
@@ -107,13 +109,14 @@ class CohortJobs:
 
     def as_of(self, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
         forms = self.forms().where(F.col("received_at") <= utc(as_of))
-        return self.ingest(forms, name=f"cohort_as_of_{as_of:%Y%m%dT%H%M%S}").cohort
+        return self.ingest(forms, name=f"cohort_as_of_{uuid.uuid4().hex[:12]}").cohort
 
     def merge_late(self, cutoff: dt.datetime = DEFAULT_MERGE_CUTOFF) -> DataFrame:
         forms = self.forms()
-        base = self.ingest(forms.where(F.col("received_at") < utc(cutoff)), name="merged_cohort")
+        name = f"merged_{uuid.uuid4().hex[:12]}"
+        base = self.ingest(forms.where(F.col("received_at") < utc(cutoff)), name=name)
         batch = forms.where(F.col("received_at") >= utc(cutoff))
-        return merge_batch(self.spark, base.cohort_path, batch, self.sites(), self.path("merged_quarantine"), f"{cutoff:%Y%m%dT%H%M%S}")
+        return merge_batch(self.spark, base.cohort_path, batch, self.sites(), self.path(f"{name}_batches"), f"{cutoff:%Y%m%dT%H%M%S}")
 
 
 def approx_distinct_persons_by_site(forms: DataFrame, rsd: float = 0.01) -> DataFrame:

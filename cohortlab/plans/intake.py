@@ -22,6 +22,7 @@ from cohortlab.operators import latest, metrics, modeling, validation
 from cohortlab.operators import reports as R
 from cohortlab.plans.study import study_for
 from cohortlab.sources import tables
+from cohortlab.sources.storage import new_run_folder
 
 SCORE_COLUMNS = ("request_id", "person_id", "requested_at", "site_code", "ckd_pred_prob", "risk_tier")
 
@@ -51,12 +52,14 @@ def score_batch(requests: DataFrame, sites: DataFrame, forest: PipelineModel, sc
     return spark.read.parquet(scores_path)
 
 
-def score_intake_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_intake_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the folder's requests, writing scores and quarantine to ``out_dir`` or a fresh folder."""
     study = study_for(spark, data_dir)
+    out_dir = out_dir or new_run_folder(spark, "intake")
     requests = tables.intake_requests(spark, data_dir)
     return score_batch(
         requests, study.jobs.sites(), study.models.forest_pipeline,
-        os.path.join(study.work_dir, "intake_scores"), os.path.join(study.work_dir, "intake_quarantine"),
+        os.path.join(out_dir, "scores"), os.path.join(out_dir, "quarantine"),
     )
 
 

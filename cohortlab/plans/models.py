@@ -8,8 +8,6 @@ while they run and released after.
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +18,7 @@ from cohortlab.operators import metrics, modeling
 from cohortlab.plans.reports import tier_table
 from cohortlab.plans.study import Study, study_for
 from cohortlab.sources import tables
+from cohortlab.sources.storage import new_run_folder
 
 
 def model_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +125,6 @@ def export_scored(study: Study, path: str) -> DataFrame:
     return study.spark.read.parquet(path)
 
 
-def score_tier_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = study_for(spark, data_dir)
-    return export_scored(study, os.path.join(study.work_dir, "scored_export"))
+def score_tier_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The scored test set, written to ``out_dir`` (replacing what was there) or a fresh folder."""
+    return export_scored(study_for(spark, data_dir), out_dir or new_run_folder(spark, "scored_export"))

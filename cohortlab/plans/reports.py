@@ -125,13 +125,12 @@ def monthly(featured: DataFrame) -> DataFrame:
 
 def by_site(featured: DataFrame, sites: DataFrame) -> DataFrame:
     """Per canonical site: region and name from the site table, size and rates."""
-    from cohortlab.sources.storage import bounded_broadcast
 
     per_site = R.summarize(featured, [
         ("n", "count", ""), ("mean_weekly_km", "mean", "weekly_km"), ("ckd_pct", "pct", "ckd_risk"),
         ("diabetes_pct", "pct", "diabetes_risk"), ("obesity_pct", "pct", "obese"),
     ], by=["site_code"])
-    info = bounded_broadcast(sites.select(C.canonical_code("site_code").alias("site_code"), "region", "site_name"), source=sites.select("site_code"))
+    info = sites.select(C.canonical_code("site_code").alias("site_code"), "region", "site_name")
     return per_site.join(info, "site_code", "left").select(
         "site_code", "region", "site_name", "n", "mean_weekly_km", "ckd_pct", "diabetes_pct", "obesity_pct"
     )

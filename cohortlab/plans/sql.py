@@ -24,7 +24,11 @@ def _code_ok(c: str, alias: str = "f") -> str:
     return f"({alias}.{c} IS NULL OR {alias}.{c} IN (0, 1))"
 
 
-CANONICAL_SITE = "nullif(upper(trim({c}, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))), '')"
+# Code points of Unicode white space: ASCII controls and space, next line, non-breaking space,
+# ogham space, the en quad to hair space row, line and paragraph separators, narrow
+# non-breaking, mathematical and ideographic space.
+_SPACES = (*range(9, 14), *range(28, 33), 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)
+CANONICAL_SITE = "nullif(upper(trim({c}, " + " || ".join(f"chr({c})" for c in _SPACES) + ")), '')"
 
 
 def accepted_forms_sql(table: str = "survey_submissions", codes=P.CODE_COLUMNS, where: str = "TRUE") -> str:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cohortlab.operators import features as feats
 from cohortlab.operators import modeling
 from cohortlab.plans.cohort import CohortJobs, Ingested
-from cohortlab.sources.storage import new_run_folder
+from cohortlab.sources import tables
+from cohortlab.sources.storage import new_run_folder, table_state
 
 
 class Study:
@@ -100,17 +101,22 @@ class Study:
         return modeling.score(self.models.logistic_pipeline, rows, "lr_prob")
 
 
-_STUDIES: dict[tuple[str, str], Study] = {}
+COHORT_TABLES = ("survey_submissions", "collection_sites")
+
+_STUDIES: dict[tuple[str, str], tuple[tuple, Study]] = {}
 _STUDIES_LOCK = threading.Lock()
 
 
 def study_for(spark: SparkSession, data_dir: str) -> Study:
-    """The session's study of ``data_dir``, built on first use; safe to call from threads."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """The session's study of ``data_dir``, built anew when the files of its cohort tables
+    change; safe to call from threads."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    state = tuple(table_state(spark, tables.table_path(data_dir, name)) for name in COHORT_TABLES)
     with _STUDIES_LOCK:
-        if key not in _STUDIES:
-            _STUDIES[key] = Study(spark, data_dir)
-        return _STUDIES[key]
+        kept = _STUDIES.get(key)
+        if kept is None or kept[0] != state:
+            _STUDIES[key] = kept = (state, Study(spark, data_dir))
+        return kept[1]
 
 
 def forget_studies() -> None:

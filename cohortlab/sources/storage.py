@@ -1,43 +1,26 @@
-"""Where jobs keep the tables they write, and how small dimension tables are joined.
+"""Where jobs keep the tables they write.
 
 Written tables go below the session's shared checkpoint folder (``spark.checkpoint.dir``),
 which every executor of a cluster can reach; a machine-local folder would not survive the
-loss of the machine. Each run takes a fresh sub-folder, so concurrent runs never overwrite
-each other.
+loss of the machine. Each call takes a fresh sub-folder, so no job overwrites a table that an
+earlier result still reads.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-class NoSharedFolder(RuntimeError):
-    """The session names no shared folder for written tables."""
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder the session was configured with.
-
-    A session running in local mode, where every task shares one machine, gets a fresh
-    temporary folder when it names none; any other session must name a shared one.
-    """
+    """The session's checkpoint folder; one below its warehouse folder when it names none."""
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
-    if not folder:
+    if not sc.getCheckpointDir():
         folder = sc.getConf().get("spark.checkpoint.dir", None)
-        if not folder and sc.master.startswith("local"):
-            folder = tempfile.mkdtemp(prefix="cohortlab-")
-        if folder:
-            sc.setCheckpointDir(folder)
-            folder = sc.getCheckpointDir()
-    if not folder:
-        raise NoSharedFolder("set spark.checkpoint.dir to a folder every executor can reach")
-    return folder
+        sc.setCheckpointDir(folder or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, label: str = "run") -> str:
@@ -45,19 +28,19 @@ def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     return os.path.join(shared_folder(spark), "cohortlab", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000, source: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows of ``source`` (by default ``df`` itself);
-    pass the table ``df`` is derived from when ``df`` never has more rows than it, such as a
-    projection or a distinct of it, so the check costs one narrow scan. Beyond the bound the
-    table is returned unmarked and the join falls back to a shuffled join.
-    """
-    n = (source if source is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and return a plan that reads it back."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def table_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and modification time of every file of a table, to notice when it changes."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))

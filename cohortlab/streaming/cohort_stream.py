@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlab.operators import validation
 from cohortlab.plans.cohort import latest_accepted
 from cohortlab.sources import schemas
-from cohortlab.streaming.common import complete_sink, file_stream, parquet_sink, run_to_end, stream_folders
+from cohortlab.sources.storage import new_run_folder
+from cohortlab.streaming.common import complete_sink, file_stream, parquet_sink, run_to_end, stream_folders, table_glob
 
 
 def start_cohort_stream(
@@ -43,22 +44,22 @@ def ingest_stream(
     sites: DataFrame,
     out_root: str,
     max_files_per_trigger: int | None = None,
-    name_glob: str | None = None,
 ) -> DataFrame:
     """Apply every form file now at ``forms_path`` to the cohort at ``out_root``; return the table.
 
     Calling it again with the same ``out_root`` resumes from the checkpoint: only files not
     seen before are read.
     """
-    forms = file_stream(spark, forms_path, schemas.SURVEY_SUBMISSIONS, max_files_per_trigger, name_glob)
+    forms = file_stream(spark, forms_path, schemas.SURVEY_SUBMISSIONS, max_files_per_trigger)
     run_to_end(*start_cohort_stream(forms, sites, out_root))
     return spark.read.parquet(os.path.join(out_root, "cohort"))
 
 
-def streaming_ingest_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_ingest_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the stream over the table now in ``data_dir``; the same ``out_dir`` resumes it."""
     from cohortlab.plans.study import study_for
 
     study = study_for(spark, data_dir)
     return ingest_stream(
-        spark, data_dir, study.jobs.sites(), os.path.join(study.work_dir, "stream_cohort"), name_glob="survey_submissions.parquet",
+        spark, table_glob(data_dir, "survey_submissions"), study.jobs.sites(), out_dir or new_run_folder(spark, "stream_cohort"),
     )

@@ -9,24 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cohortlab.sources import tables
+
 
 def file_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
-    name_glob: str | None = None,
 ) -> DataFrame:
-    """Parquet files of ``folder`` (those matching ``name_glob``, if given) read as a stream
-    under a declared schema. Files added later are picked up by the next run."""
+    """Parquet files of ``folder`` read as a stream under a declared schema.
+
+    The files already there are checked against the schema first, so a missing or mistyped
+    column fails the job instead of turning into nulls. Files added later are picked up by
+    the next run.
+    """
+    tables.conform(spark.read.parquet(folder), schema, folder)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(folder)
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A table's path as a pattern: a stream then reads a single file and a folder alike."""
+    path = tables.table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch sink replacing the table at ``path`` with each batch's complete result.
 

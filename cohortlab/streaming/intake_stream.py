@@ -17,7 +17,8 @@ from cohortlab import presets as P
 from cohortlab.operators import validation
 from cohortlab.plans.intake import score_requests, validate_requests
 from cohortlab.sources import schemas
-from cohortlab.streaming.common import file_stream, parquet_sink, run_to_end, stream_folders
+from cohortlab.sources.storage import new_run_folder
+from cohortlab.streaming.common import file_stream, parquet_sink, run_to_end, stream_folders, table_glob
 
 
 def intake_scoring_stream(
@@ -27,10 +28,9 @@ def intake_scoring_stream(
     forest: PipelineModel,
     out_root: str,
     max_files_per_trigger: int | None = None,
-    name_glob: str | None = None,
 ) -> DataFrame:
     """Score every request file now at ``requests_path`` into ``out_root/scores``; return the sink."""
-    requests = file_stream(spark, requests_path, schemas.INTAKE_REQUESTS, max_files_per_trigger, name_glob)
+    requests = file_stream(spark, requests_path, schemas.INTAKE_REQUESTS, max_files_per_trigger)
     checked = validate_requests(requests, sites)
     scores_path, scores_ckpt = stream_folders(out_root, "scores")
     quarantine_path, quarantine_ckpt = stream_folders(out_root, "quarantine")
@@ -43,11 +43,12 @@ def intake_scoring_stream(
     return spark.read.parquet(scores_path)
 
 
-def streaming_intake_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_intake_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the stream over the table now in ``data_dir``; the same ``out_dir`` resumes it."""
     from cohortlab.plans.study import study_for
 
     study = study_for(spark, data_dir)
     return intake_scoring_stream(
-        spark, data_dir, study.jobs.sites(), study.models.forest_pipeline,
-        os.path.join(study.work_dir, "stream_intake"), name_glob="intake_requests.parquet",
+        spark, table_glob(data_dir, "intake_requests"), study.jobs.sites(), study.models.forest_pipeline,
+        out_dir or new_run_folder(spark, "stream_intake"),
     )

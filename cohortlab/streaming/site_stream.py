@@ -15,7 +15,8 @@ from cohortlab.functions import columns as C
 from cohortlab.operators import reports as R
 from cohortlab.operators import validation
 from cohortlab.sources import schemas
-from cohortlab.streaming.common import complete_sink, file_stream, run_to_end, stream_folders
+from cohortlab.sources.storage import new_run_folder
+from cohortlab.streaming.common import complete_sink, file_stream, run_to_end, stream_folders, table_glob
 
 
 def site_month_rates(accepted: DataFrame) -> DataFrame:
@@ -29,21 +30,22 @@ def site_month_rates(accepted: DataFrame) -> DataFrame:
 
 
 def site_prevalence_stream(
-    spark: SparkSession, forms_path: str, sites: DataFrame, out_root: str, max_files_per_trigger: int | None = None, name_glob: str | None = None
+    spark: SparkSession, forms_path: str, sites: DataFrame, out_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    forms = file_stream(spark, forms_path, schemas.SURVEY_SUBMISSIONS, max_files_per_trigger, name_glob)
+    forms = file_stream(spark, forms_path, schemas.SURVEY_SUBMISSIONS, max_files_per_trigger)
     accepted = validation.accepted(validation.validate(forms, sites))
     path, ckpt = stream_folders(out_root, "site_prevalence")
     run_to_end(complete_sink(site_month_rates(accepted), path, ckpt, f"site-prevalence-{os.path.basename(out_root)}"))
     return spark.read.parquet(path).select("site_code", "month", "n_forms", "ckd_pct", "diabetes_pct")
 
 
-def streaming_site_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_site_prevalence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the stream over the table now in ``data_dir``; the same ``out_dir`` resumes it."""
     from cohortlab.plans.study import study_for
 
     study = study_for(spark, data_dir)
     return site_prevalence_stream(
-        spark, data_dir, study.jobs.sites(), os.path.join(study.work_dir, "stream_sites"), name_glob="survey_submissions.parquet",
+        spark, table_glob(data_dir, "survey_submissions"), study.jobs.sites(), out_dir or new_run_folder(spark, "stream_sites"),
     )
 
 

@@ -1,7 +1,5 @@
 """The session's study is shared by jobs, also when they run from several threads."""
 
-import contextlib
-import io
 import os
 import threading
 
@@ -26,26 +24,3 @@ def test_threads_share_one_study_and_one_ingest(spark, sf0001):
     assert len(set(results)) == 1 and results[0] > 0
     written = [d for d in os.listdir(studies[0].work_dir.removeprefix("file:")) if d.startswith("cohort")]
     assert sorted(written) == ["cohort", "cohort_quarantine"]
-
-
-def plan_text(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
-
-
-def test_broadcast_only_within_bound(spark):
-    from cohortlab.sources.storage import bounded_broadcast
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    probe = spark.range(100000).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        within = plan_text(probe.join(bounded_broadcast(small, max_rows=100), "k"))
-        beyond = plan_text(probe.join(bounded_broadcast(big, max_rows=100), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in within
-    assert "BroadcastHashJoin" not in beyond
