@@ -1,0 +1,15 @@
+import random
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def prose():
+    """Made-up prose: a function from a seed and a number of words to a text."""
+
+    def make(seed: int, n: int) -> str:
+        draw = random.Random(seed)
+        words = ["".join(draw.choice("aeioubcdlmnrst") for _ in range(draw.randint(2, 9))) for _ in range(n)]
+        return " ".join(words)
+
+    return make
