@@ -107,29 +107,22 @@ BASE_RULES = (too_few_words(50), repeated_words(50))
 CORPUS_RULES = (too_few_words(3), repeated_words(90), *SHAPE_RULES)
 
 
-def _timed(rules: Sequence[Rule]) -> Callable:
-    def work(rows: pa.RecordBatch) -> pa.RecordBatch:
-        spent, rejected = [0.0] * len(rules), [0] * len(rules)
-        for text in rows.column(0).to_pylist():
-            for i, rule in enumerate(rules):
-                fresh = Measured(text)
-                start = time.perf_counter()
-                rejected[i] += bool(rule.rejects(fresh))
-                spent[i] += time.perf_counter() - start
-        return pa.RecordBatch.from_arrays([pa.array(range(len(rules)), pa.int32()), pa.array(rejected, pa.int64()), pa.array(spent)], ["rule", "rejected", "seconds"])
-
-    return work
-
-
-def by_rejections_per_cost(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = 2000) -> list[Rule]:
+def by_rejections_per_cost(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = 1000) -> list[Rule]:
     """Rules in falling order of sample rejections per second; ties keep the given order.
 
-    The sample is the first ``sample_rows`` rows Spark reads, which bounds the cost. With no
-    rows the given order stands.
+    The sample is the first ``sample_rows`` rows Spark reads, from as few partitions as hold
+    them; it comes to the driver, where each rule is timed by itself. With no rows the given
+    order stands.
     """
-    timed = map_chunks(docs.select(text).limit(sample_rows), partial(_timed, tuple(rules)), "rule int, rejected long, seconds double")
-    found = {r.rule: r[1] / max(r[2], 1e-9) for r in timed.groupBy("rule").sum("rejected", "seconds").collect()}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -found.get(i, 0.0))]
+    texts = [r[0] for r in docs.select(text).take(sample_rows)]
+
+    def worth(rule: Rule) -> float:
+        fresh = [Measured(t) for t in texts]
+        start = time.perf_counter()
+        rejected = sum(map(rule.rejects, fresh))
+        return rejected / max(time.perf_counter() - start, 1e-9)
+
+    return sorted(rules, key=worth, reverse=True)
 
 
 def first_rejection(measured: Measured, rules: Sequence[Rule]) -> str | None:
