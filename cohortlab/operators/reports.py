@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 Measure = tuple[str, str, str]  # (output name, kind: "count" | "mean" | "pct", input column)
 
 
-def _agg(kind: str, column: str, where: Column | None = None) -> Column:
+def aggregate(kind: str, column: str, where: Column | None = None) -> Column:
+    """A measure as an aggregate, over the rows where ``where`` holds if given."""
     if kind == "count":
         return F.count(F.lit(1)) if where is None else F.count_if(where)
     value = F.col(column).cast("double")
@@ -29,9 +30,13 @@ def _agg(kind: str, column: str, where: Column | None = None) -> Column:
     raise ValueError(f"unknown measure kind {kind}")
 
 
+def aggregates(measures: Sequence[Measure]) -> list[Column]:
+    return [aggregate(kind, column).alias(name) for name, kind, column in measures]
+
+
 def summarize(df: DataFrame, measures: Sequence[Measure], by: Sequence[str] = (), order: Sequence[Column] | None = None) -> DataFrame:
     """One row per group of ``by`` (one row overall when empty) with the named measures."""
-    aggs = [_agg(kind, col).alias(name) for name, kind, col in measures]
+    aggs = aggregates(measures)
     out = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     if order is not None:
         out = out.orderBy(*order)
@@ -53,7 +58,7 @@ def compare_groups(df: DataFrame, groups: Sequence[tuple[str, Column]], measures
     aggs = []
     for gi, (_, cond) in enumerate(groups):
         cond = F.coalesce(cond, F.lit(False))
-        aggs += [_agg(kind, col, cond).alias(f"g{gi}_{name}") for name, kind, col in measures]
+        aggs += [aggregate(kind, col, cond).alias(f"g{gi}_{name}") for name, kind, col in measures]
     wide = df.agg(*aggs)
     rows = [
         F.struct(F.lit(gname).alias(label), *[F.col(f"g{gi}_{name}").alias(name) for name, _, _ in measures])
@@ -73,7 +78,7 @@ def rate_difference(
     baseline = F.coalesce(baseline, F.lit(False))
     aggs = []
     for i, o in enumerate(outcomes):
-        aggs += [_agg("pct", o, exposed).alias(f"e{i}"), _agg("pct", o, baseline).alias(f"b{i}")]
+        aggs += [aggregate("pct", o, exposed).alias(f"e{i}"), aggregate("pct", o, baseline).alias(f"b{i}")]
     wide = df.agg(*aggs)
     rows = [
         F.struct(

@@ -2,14 +2,14 @@
 
 Every report is a single aggregate over the cohort table (or over one conditional scan), so
 it costs one scan of the needed columns and one small shuffle of partial aggregates.
-``report_suite`` runs them all and stacks them into one long table.
+``suite_table`` gives them all as one long table, from as few scans as their groups allow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab import presets as P
@@ -31,31 +31,40 @@ def sedentary():
     return F.col("weekly_km") == 0
 
 
+OVERVIEW_MEASURES = [
+    ("n", "count", ""), ("mean_age", "mean", "age"), ("mean_bmi", "mean", "bmi"),
+    ("mean_weekly_km", "mean", "weekly_km"), ("mean_sleep", "mean", "sleep_hrs"),
+    ("mean_stress", "mean", "stress_score"),
+]
+
+
 def overview(featured: DataFrame) -> DataFrame:
-    return R.summarize(featured, [
-        ("n", "count", ""), ("mean_age", "mean", "age"), ("mean_bmi", "mean", "bmi"),
-        ("mean_weekly_km", "mean", "weekly_km"), ("mean_sleep", "mean", "sleep_hrs"),
-        ("mean_stress", "mean", "stress_score"),
-    ])
+    return R.summarize(featured, OVERVIEW_MEASURES)
 
 
 def category_share(featured: DataFrame) -> DataFrame:
     return R.share(featured, "runner_cat")
 
 
+PREVALENCE_MEASURES = [
+    ("obesity_pct", "pct", "obese"), ("hypertension_pct", "pct", "htn"),
+    ("diabetes_risk_pct", "pct", "diabetes_risk"), ("ckd_risk_pct", "pct", "ckd_risk"),
+]
+
+
 def prevalence(featured: DataFrame) -> DataFrame:
-    return R.summarize(featured, [
-        ("obesity_pct", "pct", "obese"), ("hypertension_pct", "pct", "htn"),
-        ("diabetes_risk_pct", "pct", "diabetes_risk"), ("ckd_risk_pct", "pct", "ckd_risk"),
-    ])
+    return R.summarize(featured, PREVALENCE_MEASURES)
+
+
+OUTCOME_MEASURES = [
+    ("n", "count", ""), ("mean_bmi", "mean", "bmi"), ("mean_sbp", "mean", "sbp"),
+    ("mean_sleep_hrs", "mean", "sleep_hrs"), ("mean_stress", "mean", "stress_score"),
+    ("obesity_pct", "pct", "obese"), ("ckd_risk_pct", "pct", "ckd_risk"), ("diabetes_pct", "pct", "diabetes_risk"),
+]
 
 
 def outcomes_by_activity_report(featured: DataFrame) -> DataFrame:
-    return R.summarize(featured, [
-        ("n", "count", ""), ("mean_bmi", "mean", "bmi"), ("mean_sbp", "mean", "sbp"),
-        ("mean_sleep_hrs", "mean", "sleep_hrs"), ("mean_stress", "mean", "stress_score"),
-        ("obesity_pct", "pct", "obese"), ("ckd_risk_pct", "pct", "ckd_risk"), ("diabetes_pct", "pct", "diabetes_risk"),
-    ], by=["runner_cat"], order=[F.asc_nulls_first("runner_cat")])
+    return R.summarize(featured, OUTCOME_MEASURES, by=["runner_cat"], order=[F.asc_nulls_first("runner_cat")])
 
 
 def sleep_stress(featured: DataFrame) -> DataFrame:
@@ -65,12 +74,15 @@ def sleep_stress(featured: DataFrame) -> DataFrame:
     ], by=["flag_short_sleep", "flag_high_stress"], order=[F.col("flag_short_sleep"), F.col("flag_high_stress")])
 
 
+DIET_MEASURES = [
+    ("mean_calories", "mean", "calories"), ("mean_protein_g", "mean", "protein_g"),
+    ("mean_sugar_g", "mean", "sugar_g"), ("mean_fiber_g", "mean", "fiber_g"),
+    ("mean_sodium_mg", "mean", "sodium_mg"),
+]
+
+
 def diet_profile(featured: DataFrame) -> DataFrame:
-    return R.summarize(featured, [
-        ("mean_calories", "mean", "calories"), ("mean_protein_g", "mean", "protein_g"),
-        ("mean_sugar_g", "mean", "sugar_g"), ("mean_fiber_g", "mean", "fiber_g"),
-        ("mean_sodium_mg", "mean", "sodium_mg"),
-    ], by=["runner_cat"], order=[F.asc_nulls_first("runner_cat")])
+    return R.summarize(featured, DIET_MEASURES, by=["runner_cat"], order=[F.asc_nulls_first("runner_cat")])
 
 
 DOSE_MEASURES = [
@@ -84,34 +96,45 @@ def dose_response_report(featured: DataFrame, exact: bool = True) -> DataFrame:
     return R.summarize(km_bucketed(featured, exact), DOSE_MEASURES, by=["km_bucket"], order=[F.col("km_bucket")])
 
 
+SUBGROUP_MEASURES = [
+    ("n", "count", ""), ("bmi", "mean", "bmi"), ("sleep", "mean", "sleep_hrs"), ("stress", "mean", "stress_score"),
+    ("ckd_pct", "pct", "ckd_risk"), ("obese_pct", "pct", "obese"), ("diabetes_pct", "pct", "diabetes_risk"),
+]
+GAP_OUTCOMES = ["ckd_risk", "diabetes_risk", "obese"]
+
+
 def subgroups(featured: DataFrame) -> DataFrame:
-    return R.compare_groups(featured, [("High Runners", high_runner()), ("Sedentary", sedentary())], [
-        ("n", "count", ""), ("bmi", "mean", "bmi"), ("sleep", "mean", "sleep_hrs"), ("stress", "mean", "stress_score"),
-        ("ckd_pct", "pct", "ckd_risk"), ("obese_pct", "pct", "obese"), ("diabetes_pct", "pct", "diabetes_risk"),
-    ])
+    return R.compare_groups(featured, [("High Runners", high_runner()), ("Sedentary", sedentary())], SUBGROUP_MEASURES)
 
 
-def runner_share_report(featured: DataFrame) -> DataFrame:
-    runners = F.count_if(F.col("is_runner") == 1)
+def share_aggregates() -> list[Column]:
     n = F.count(F.lit(1))
-    return featured.agg(n.alias("n"), F.when(n > 0, runners * F.lit(100.0) / n).alias("runner_pct"))
+    return [n.alias("n"), F.when(n > 0, F.count_if(F.col("is_runner") == 1) * F.lit(100.0) / n).alias("runner_pct")]
+
+
+def runner_share_report(featured: DataFrame) -> DataFrame:
+    return featured.agg(*share_aggregates())
 
 
 def difference(featured: DataFrame) -> DataFrame:
-    return R.rate_difference(featured, high_runner(), sedentary(), ["ckd_risk", "diabetes_risk", "obese"])
+    return R.rate_difference(featured, high_runner(), sedentary(), GAP_OUTCOMES)
+
+
+def size_aggregates() -> dict[str, Column]:
+    """Counts over rows with their ``split`` and whether they are ``_usable`` for models."""
+    return {
+        "n_cohort": F.count(F.lit(1)),
+        "n_train": F.count_if(F.col("_usable") & (F.col("split") == "train")),
+        "n_test": F.count_if(F.col("_usable") & (F.col("split") == "test")),
+        "n_high_runners": F.count_if(high_runner()),
+        "n_sedentary": F.count_if(sedentary()),
+    }
 
 
 def sizes(featured: DataFrame) -> DataFrame:
     """Cohort, split and subgroup counts in one scan: split membership is a function of the row."""
-    usable = model_row_ok()
-    split = keyed_split(featured).select("split", usable.alias("_usable"), "weekly_km")
-    return split.agg(
-        F.count(F.lit(1)).alias("n_cohort"),
-        F.count_if(F.col("_usable") & (F.col("split") == "train")).alias("n_train"),
-        F.count_if(F.col("_usable") & (F.col("split") == "test")).alias("n_test"),
-        F.count_if(high_runner()).alias("n_high_runners"),
-        F.count_if(sedentary()).alias("n_sedentary"),
-    )
+    split = keyed_split(featured).withColumn("_usable", model_row_ok())
+    return split.agg(*[agg.alias(name) for name, agg in size_aggregates().items()])
 
 
 def monthly(featured: DataFrame) -> DataFrame:
@@ -258,30 +281,61 @@ def calibration_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration_bands(_formula_scores(spark, data_dir), "ckd_risk", "ckd_prob")
 
 
-# The descriptive reports of the study over the featured cohort, with the group columns of
-# each in output order.
-SUITE: dict[str, tuple[Callable[[DataFrame], DataFrame], tuple[str, ...]]] = {
-    "cohort_sizes": (sizes, ()),
-    "cohort_overview": (overview, ()),
-    "activity_category_share": (category_share, ("runner_cat",)),
-    "disease_prevalence": (prevalence, ()),
-    "outcomes_by_activity": (outcomes_by_activity_report, ("runner_cat",)),
-    "sleep_stress_interaction": (sleep_stress, ("flag_short_sleep", "flag_high_stress")),
-    "diet_profile_by_activity": (diet_profile, ("runner_cat",)),
-    "dose_response": (dose_response_report, ("km_bucket",)),
-    "compare_subgroups": (subgroups, ("subgroup",)),
-    "runner_share": (runner_share_report, ()),
-    "prevalence_difference": (difference, ("outcome",)),
+def _gap_rows() -> list[tuple]:
+    rows = []
+    for outcome in GAP_OUTCOMES:
+        exposed, baseline = (R.aggregate("pct", outcome, F.coalesce(g, F.lit(False))) for g in (high_runner(), sedentary()))
+        rows += [(outcome, "exposed_pct", exposed), (outcome, "baseline_pct", baseline), (outcome, "difference_pp", exposed - baseline)]
+    return rows
+
+
+# Reports on the whole cohort: each gives (group label, measure, aggregate) rows.
+WHOLE_REPORTS: dict[str, Callable[[], list[tuple]]] = {
+    "cohort_sizes": lambda: [(None, name, agg) for name, agg in size_aggregates().items()],
+    "cohort_overview": lambda: [(None, m, R.aggregate(kind, c)) for m, kind, c in OVERVIEW_MEASURES],
+    "disease_prevalence": lambda: [(None, m, R.aggregate(kind, c)) for m, kind, c in PREVALENCE_MEASURES],
+    "runner_share": lambda: list(zip((None, None), ("n", "runner_pct"), share_aggregates())),
+    "compare_subgroups": lambda: [
+        (label, m, R.aggregate(kind, c, F.coalesce(group, F.lit(False))))
+        for label, group in (("High Runners", high_runner()), ("Sedentary", sedentary())) for m, kind, c in SUBGROUP_MEASURES
+    ],
+    "prevalence_difference": _gap_rows,
 }
 
 
+def _listed(aggregated: DataFrame, rows: list[tuple]) -> DataFrame:
+    """Columns of an aggregate as (report, group_label, measure, value) rows."""
+    return aggregated.select(F.inline(F.array(*[
+        F.struct(F.lit(report).alias("report"), label.cast("string").alias("group_label"), F.lit(measure).alias("measure"), F.col(column).cast("double").alias("value"))
+        for report, label, measure, column in rows
+    ])))
+
+
 def suite_table(featured: DataFrame) -> DataFrame:
-    """Every descriptive report as (report, group_label, measure, value) rows."""
-    out = None
-    for name, (report, groups) in SUITE.items():
-        long = R.to_long(report(featured), name, groups)
-        out = long if out is None else out.unionByName(long)
-    return out
+    """Every descriptive report as (report, group_label, measure, value) rows.
+
+    The reports on the whole cohort and on its subgroups share one aggregate, those per
+    activity category another; the two others have groups of their own.
+    """
+    whole_aggs, whole = [], []
+    for name, report in WHOLE_REPORTS.items():
+        for label, measure, agg in report():
+            whole_aggs.append(agg.alias(f"m{len(whole)}"))
+            whole.append((name, F.lit(label), measure, f"m{len(whole)}"))
+    split = keyed_split(featured).withColumn("_usable", model_row_ok())
+    by_activity = featured.groupBy("runner_cat").agg(
+        *R.aggregates(OUTCOME_MEASURES), *R.aggregates(DIET_MEASURES)
+    ).withColumn("pct", F.col("n") * F.lit(100.0) / F.sum("n").over(Window.partitionBy(F.lit(1))))
+    label = F.coalesce("runner_cat", F.lit("null"))
+    activity = [("activity_category_share", label, m, m) for m in ("n", "pct")]
+    activity += [("outcomes_by_activity", label, m, m) for m, _, _ in OUTCOME_MEASURES]
+    activity += [("diet_profile_by_activity", label, m, m) for m, _, _ in DIET_MEASURES]
+    return (
+        _listed(split.agg(*whole_aggs), whole)
+        .unionByName(_listed(by_activity, activity))
+        .unionByName(R.to_long(sleep_stress(featured), "sleep_stress_interaction", ("flag_short_sleep", "flag_high_stress")))
+        .unionByName(R.to_long(dose_response_report(featured), "dose_response", ("km_bucket",)))
+    )
 
 
 def study_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
