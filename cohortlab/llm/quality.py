@@ -95,12 +95,12 @@ def repeated_words(most_percent: int) -> Rule:
     return Rule("repeated_words", lambda m: 100 * m.n_repeat_words > most_percent * m.n_words)
 
 
-#: A tenth as many symbols as words, mostly capitals among ASCII text, or words longer than
-#: any prose has on average.
+#: A tenth as many symbols as words, mostly capitals, or words longer than any prose has on
+#: average (in mostly ASCII text: some scripts put no spaces between words).
 SHAPE_RULES = (
     Rule("symbols", lambda m: 10 * m.n_symbols > m.n_words),
     Rule("capitals", lambda m: 2 * m.n_capitals > m.word_chars),
-    Rule("long_words", lambda m: m.word_chars > 20 * m.n_words),
+    Rule("long_words", lambda m: m.word_chars > 20 * m.n_words and 2 * len(m.raw) < 3 * len(m.text)),
 )
 BASE_RULES = (too_few_words(50), repeated_words(50))
 #: For filtering a corpus: short clean texts and refrains stay.
