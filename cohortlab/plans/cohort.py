@@ -56,13 +56,15 @@ def merge_batch(
     sites: DataFrame,
     quarantine_root: str,
     batch_id: str,
+    out_path: str | None = None,
 ) -> DataFrame:
     """Upsert a batch of raw forms into the cohort table at ``cohort_path``.
 
     A new person is inserted; an existing person's row is replaced only by an accepted form
     later by (received_at, submission_id). Rejected forms of the batch are written to
     ``quarantine_root/batch_id=<batch_id>``, replacing an earlier run of the same batch.
-    The merged rows are materialized before the table is replaced.
+    With ``out_path`` the merged cohort is written there once and the old table stays; without
+    it the merged rows are materialized in the checkpoint folder and then replace the table.
     """
     checked = validation.validate(batch, sites)
     tables.write_table(
@@ -71,9 +73,8 @@ def merge_batch(
     )
     current = spark.read.parquet(cohort_path)
     merged = latest.merge_latest(current, latest_accepted(checked), "person_id", ORDER)
-    # The merge reads the table it replaces: materialize it in the shared folder first.
-    tables.write_table(cut_lineage(merged), cohort_path)
-    return spark.read.parquet(cohort_path)
+    tables.write_table(merged if out_path else cut_lineage(merged), out_path or cohort_path)
+    return spark.read.parquet(out_path or cohort_path)
 
 
 def utc(ts: dt.datetime) -> F.Column:
@@ -116,7 +117,7 @@ class CohortJobs:
         name = f"merged_{uuid.uuid4().hex[:12]}"
         base = self.ingest(forms.where(F.col("received_at") < utc(cutoff)), name=name)
         batch = forms.where(F.col("received_at") >= utc(cutoff))
-        return merge_batch(self.spark, base.cohort_path, batch, self.sites(), self.path(f"{name}_batches"), f"{cutoff:%Y%m%dT%H%M%S}")
+        return merge_batch(self.spark, base.cohort_path, batch, self.sites(), self.path(f"{name}_batches"), f"{cutoff:%Y%m%dT%H%M%S}", self.path(f"{name}_with_late"))
 
 
 def approx_distinct_persons_by_site(forms: DataFrame, rsd: float = 0.01) -> DataFrame:

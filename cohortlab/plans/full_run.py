@@ -56,8 +56,3 @@ def run_study(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
 
 def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_study(spark, data_dir)
-
-
-def written_reports(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The long report table of a finished run."""
-    return spark.read.parquet(os.path.join(work_dir, "reports")).orderBy(F.col("report"))

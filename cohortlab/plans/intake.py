@@ -22,7 +22,7 @@ from cohortlab.operators import latest, metrics, modeling, validation
 from cohortlab.operators import reports as R
 from cohortlab.plans.study import study_for
 from cohortlab.sources import tables
-from cohortlab.sources.storage import new_run_folder
+from cohortlab.sources.storage import new_run_folder, table_state
 
 SCORE_COLUMNS = ("request_id", "person_id", "requested_at", "site_code", "ckd_pred_prob", "risk_tier")
 
@@ -78,7 +78,12 @@ def paired_outcomes(scores: DataFrame, followups: DataFrame) -> DataFrame:
 
 
 def _paired(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paired_outcomes(score_intake_batch(spark, data_dir), tables.followup_outcomes(spark, data_dir))
+    """Follow-ups paired with scores, which are written anew only when the requests change."""
+    study = study_for(spark, data_dir)
+    state = table_state(spark, tables.table_path(data_dir, "intake_requests"))
+    if study.intake_scores is None or study.intake_scores[0] != state:
+        study.intake_scores = (state, score_intake_batch(spark, data_dir))
+    return paired_outcomes(study.intake_scores[1], tables.followup_outcomes(spark, data_dir))
 
 
 def followup_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

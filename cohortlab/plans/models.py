@@ -108,8 +108,11 @@ def compare_models(spark: SparkSession, study: Study) -> DataFrame:
         both.unpersist()
 
 
-def train_ckd_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compare_models(spark, study_for(spark, data_dir))
+def train_ckd_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and compare both classifiers; save them below ``out_dir`` or a fresh folder."""
+    study = study_for(spark, data_dir)
+    study.models.save(out_dir or new_run_folder(spark, "models"))
+    return compare_models(spark, study)
 
 
 def tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

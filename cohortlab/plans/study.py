@@ -29,6 +29,7 @@ class Study:
         self.work_dir = work_dir or new_run_folder(spark, "study")
         self.save_models = save_models
         self.jobs = CohortJobs(spark, data_dir, self.work_dir)
+        self.intake_scores: tuple[tuple, DataFrame] | None = None
         self._lock = threading.RLock()
 
     @cached_property

@@ -115,6 +115,8 @@ def test_merge_equals_full_ingest_for_any_split_and_order(spark, scratch):
     for i, batch in enumerate([late_b, late_a, late_b]):  # out of order, one batch twice
         merged = plan.merge_batch(spark, cohort_path, batch, sites(spark), os.path.join(scratch, "q"), f"b{i}")
     assert sorted(map(tuple, merged.collect())) == expected
+    elsewhere = plan.merge_batch(spark, cohort_path, late_a, sites(spark), os.path.join(scratch, "q"), "again", os.path.join(scratch, "next"))
+    assert sorted(map(tuple, elsewhere.collect())) == sorted(map(tuple, merged.collect())) == expected
 
 
 def test_missing_or_mistyped_column_fails(spark):
