@@ -36,6 +36,17 @@ def test_token_ids_equal_tiktoken_and_decode_exactly(spark, encoding):
         assert bytes(r.decoded).decode() == (r.text or "")
 
 
+def test_long_runs_without_a_space_equal_tiktoken(spark, encoding):
+    import random
+
+    draw = random.Random(3)
+    runs = ["a" * 30_001, "ha" * 2_000, "=" * 5_000 + "-" * 700, " " * 3_000 + "x", "é" * 1_500]
+    runs += ["".join(draw.choice(letters) for _ in range(1_200)) for letters in ("ab", "then", "Theination", "aeiou", "=-+")]
+    coder = byte_pairs.BytePairs(byte_pairs.read_ranks(spark, RANKS))
+    for text, ids in zip(runs, coder.encode(runs)):
+        assert ids.tolist() == encoding.encode_ordinary(text)
+
+
 def test_token_digests(spark, encoding, tmp_path):
     frame(spark).write.parquet(f"{tmp_path}/documents.parquet")
     for r in byte_pairs.document_token_digests(spark, str(tmp_path)).collect():
