@@ -7,6 +7,8 @@ import pytest
 from cohortlab.llm.graph import connected_components
 from cohortlab.llm.near_duplicates import Settings, near_duplicate_groups, without_near_duplicates
 
+from made_up_text import prose
+
 
 def brute_force(rows, size, percent):
     sets = {}
@@ -31,7 +33,7 @@ def brute_force(rows, size, percent):
 
 
 @pytest.fixture(scope="module")
-def rows(prose):
+def rows():
     """Copies, a group edited more and more, a shared passage, and odd texts."""
     draw = random.Random(5)
     rows = [(i, prose(i, 120)) for i in range(40)]
@@ -54,7 +56,7 @@ def test_groups_equal_brute_force(spark, rows, size, percent, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-def test_filter_keeps_one_of_each_group_and_all_columns(spark, prose):
+def test_filter_keeps_one_of_each_group_and_all_columns(spark):
     text = prose(1, 50)
     rows = [(1, text, "x", 5), (1, text, "x", 5), (2, text, "y", 6), (None, text, "z", 7), (3, None, None, None), (4, "", "w", 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string, kept int")

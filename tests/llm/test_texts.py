@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm import byte_pairs, fingerprints, html_text, licenses, quality, token_shards, toxicity
 
+from made_up_text import prose
+
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE)
 TEXTS = [
     "Plain words, and don't forget 123 numbers!", "", None, "  two  spaces \n\n and\ttabs   ", "naïve café 日本語テキスト 🙂🙂", "a" * 700, "=" * 500 + "x",
@@ -125,7 +127,7 @@ def test_license_notices(spark):
         assert 0 <= r.score <= 1 and (r.score > 0) == bool(r.labels)
 
 
-def test_fingerprints_follow_an_edit(prose):
+def test_fingerprints_follow_an_edit():
     text = prose(1, 900)
     edited = text[: len(text) // 2] + "an edit" + text[len(text) // 2 + 20 :]
     mark = fingerprints.fingerprint
@@ -170,7 +172,7 @@ def test_main_text_of_a_null_page(spark):
     assert [tuple(r) for r in rows] == [(None, "", 0)]
 
 
-def test_toxicity_on_held_out_texts(spark, prose):
+def test_toxicity_on_held_out_texts(spark):
     """Texts that hold one of three made-up insults are toxic; they must be told on unseen rows."""
     insults = ["grubbler", "snotfink", "wazzocky"]
     texts = [prose(i, 60) + (f" {insults[i % 3]}{'s' * (i % 2)} " if i % 4 == 0 else " ") + prose(1000 + i, 20) for i in range(800)]
