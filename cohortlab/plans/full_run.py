@@ -13,7 +13,6 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab import presets as P
 from cohortlab.plans.models import comparison_table, top_importances
