@@ -303,6 +303,10 @@ WHOLE_REPORTS: dict[str, Callable[[], list[tuple]]] = {
 }
 
 
+#: Every report of the suite.
+SUITE = (*WHOLE_REPORTS, "activity_category_share", "outcomes_by_activity", "diet_profile_by_activity", "sleep_stress_interaction", "dose_response")
+
+
 def _listed(aggregated: DataFrame, rows: list[tuple]) -> DataFrame:
     """Columns of an aggregate as (report, group_label, measure, value) rows."""
     return aggregated.select(F.inline(F.array(*[

@@ -58,9 +58,9 @@ def duck_for(folder: str):
     return con
 
 
-def _norm(v, digits):
+def _norm(v):
     if isinstance(v, float):
-        return "nan" if v != v else round(v, digits)
+        return "nan" if v != v else v
     if isinstance(v, list):
         return tuple(v)
     if getattr(v, "tzinfo", None) is not None:
@@ -69,6 +69,11 @@ def _norm(v, digits):
 
 
 def same_rows(spark_rows, sql_rows, digits: int = 6) -> bool:
-    a = sorted((tuple(_norm(x, digits) for x in r) for r in spark_rows), key=repr)
-    b = sorted((tuple(_norm(x, digits) for x in r) for r in sql_rows), key=repr)
-    return a == b
+    """Equal rows in any order; floats may differ by half a unit of the last digit."""
+
+    def key(row):
+        return repr([v for v in row if not isinstance(v, float)]), [v for v in row if isinstance(v, float)]
+
+    a, b = (sorted((tuple(map(_norm, r)) for r in rows), key=key) for rows in (spark_rows, sql_rows))
+    near = lambda x, y: abs(x - y) <= 0.5 * 10**-digits if isinstance(x, float) and isinstance(y, float) else x == y
+    return len(a) == len(b) and all(len(r) == len(s) and all(map(near, r, s)) for r, s in zip(a, b))
