@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -130,6 +130,13 @@ def fit_models(
     return FittedModels(features, label, scaler, lr, rf)
 
 
+def fit_logistic(train: DataFrame, features: Sequence[str] = P.MODEL_FEATURES, label: str = P.LABEL) -> PipelineModel:
+    """The study's penalized logistic regression alone, as a pipeline that scales by train rows."""
+    check_two_classes(train, label)
+    scaler = StandardScaler(inputCol=RAW, outputCol=FEATURES, withMean=True, withStd=True)
+    return Pipeline(stages=[assembler(features), scaler, LogisticRegression(featuresCol=FEATURES, labelCol=label, **P.LOGISTIC_PARAMS)]).fit(train)
+
+
 def coefficients(spark: SparkSession, models: FittedModels) -> DataFrame:
     """One row per term: 'intercept' and each feature, with the logistic coefficient."""
     coef = models.logistic.coefficients.toArray().tolist()

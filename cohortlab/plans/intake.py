@@ -32,6 +32,11 @@ def validate_requests(requests: DataFrame, sites: DataFrame) -> DataFrame:
     return validation.validate(requests, sites, codes=P.INTAKE_CODE_COLUMNS)
 
 
+def accepted_requests(requests: DataFrame, sites: DataFrame) -> DataFrame:
+    """Requests breaking no rule, once per ``request_id``."""
+    return validation.accepted(validate_requests(requests, sites)).dropDuplicates(["request_id"])
+
+
 def score_requests(accepted: DataFrame, forest: PipelineModel) -> DataFrame:
     """Forest probability and risk tier of accepted requests whose 29 features are present."""
     usable = feats.featurize(accepted).where(feats.model_row_ok(label=None))
@@ -47,8 +52,7 @@ def score_batch(requests: DataFrame, sites: DataFrame, forest: PipelineModel, sc
     spark = requests.sparkSession
     checked = validate_requests(requests, sites)
     tables.write_table(validation.rejected(checked, "request_id", "requested_at", codes=P.INTAKE_CODE_COLUMNS), quarantine_path)
-    accepted = validation.accepted(checked).dropDuplicates(["request_id"])
-    tables.write_table(score_requests(accepted, forest), scores_path)
+    tables.write_table(score_requests(accepted_requests(requests, sites), forest), scores_path)
     return spark.read.parquet(scores_path)
 
 

@@ -94,13 +94,14 @@ def comparison_table(spark: SparkSession, both: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "model string, n_test bigint, auc double, accuracy double")
 
 
-def compare_models(spark: SparkSession, study: Study) -> DataFrame:
+def compare_fitted(spark: SparkSession, fitted: modeling.FittedModels, test: DataFrame) -> DataFrame:
     """AUC (exact, ties half) and accuracy of both classifiers on the same test rows.
 
     Both models score the test rows in one projection, which is persisted while one
     aggregate gives the counts and both accuracies and the evaluator gives each AUC.
     """
-    both = study.forest_scores(study.logistic_scores(study.test)).select("ckd_risk", *[p for _, p in PROBS])
+    both = modeling.score(fitted.forest_pipeline, modeling.score(fitted.logistic_pipeline, test, "lr_prob"), "ckd_pred_prob")
+    both = both.select("ckd_risk", *[p for _, p in PROBS])
     both = both.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return comparison_table(spark, both)
@@ -112,7 +113,7 @@ def train_ckd_models(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Fit and compare both classifiers; save them below ``out_dir`` or a fresh folder."""
     study = study_for(spark, data_dir)
     study.models.save(out_dir or new_run_folder(spark, "models"))
-    return compare_models(spark, study)
+    return compare_fitted(spark, study.models, study.test)
 
 
 def tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,16 @@ MODEL_FEATURES = (
     "obese", "htn", "diabetes_risk",
 )
 LABEL = "ckd_risk"
+# Blocks of model features; the others are lifestyle.
+DEMOGRAPHIC_FEATURES = ("age", "sex", "pir")
+CLINICAL_FEATURES = ("bmi", "waist_cm", "sbp", "dbp", "obese", "htn", "diabetes_risk")
+
+# Lifestyle factors whose odds ratios are reported, and what is held fixed for each outcome.
+LIFESTYLE_FACTORS = ("weekly_km", "sleep_hrs", "stress_score", "calories", "protein_g", "sugar_g", "fiber_g", "sodium_mg")
+OUTCOME_COVARIATES = {
+    "ckd_risk": ("age", "sex", "pir", "bmi", "htn", "diabetes_risk"),
+    "obese": ("age", "sex", "pir"),
+}
 
 # Logistic regression: at most 100 iterations, penalty 0.01, L1 share 0.1.
 LOGISTIC_PARAMS = {"maxIter": 100, "regParam": 0.01, "elasticNetParam": 0.1}
