@@ -1,11 +1,11 @@
-"""Keeping the cohort table current from a stream of survey forms.
+"""Keeping the cohort current from a stream of survey forms.
 
-Each person's latest accepted form is the state of a streaming aggregate (the maximum of a
-struct led by received_at and submission_id), held in Spark's checkpointed state store. The
-operation is idempotent and order-free, so repeated forms apply once and a late form never
-replaces a later-received one; no watermark is set, so no form is dropped for lateness. The
-cohort table is replaced by the complete aggregate after every batch, which a replay after a
-failure simply repeats. Rejected forms go, once each, to a quarantine file sink.
+Every batch of forms adds its own persons' latest accepted forms to the cohort's changes, and
+the cohort is the latest change of each person. A batch therefore costs what it holds, however
+large the cohort is, and the stream keeps no state that grows with it. The rule is idempotent
+and order-free: repeated forms apply once, a late form never replaces a later-received one, and
+no form is dropped for lateness. A batch replayed after a failure replaces its own changes.
+Rejected forms go, once each, to a quarantine file sink.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlab.operators import validation
-from cohortlab.plans.cohort import latest_accepted
+from cohortlab.operators import latest, validation
+from cohortlab.plans.cohort import ORDER, latest_accepted
 from cohortlab.sources import schemas
 from cohortlab.sources.storage import new_run_folder
-from cohortlab.streaming.common import complete_sink, file_stream, parquet_sink, run_to_end, stream_folders, table_glob
+from cohortlab.streaming.common import changes_sink, file_stream, parquet_sink, run_to_end, stream_folders, table_glob
 
 
 def start_cohort_stream(
@@ -32,12 +32,18 @@ def start_cohort_stream(
     checked = validation.validate(forms, sites)
     cohort_path, cohort_ckpt = stream_folders(out_root, "cohort")
     quarantine_path, quarantine_ckpt = stream_folders(out_root, "quarantine")
-    cohort_q = complete_sink(latest_accepted(checked), cohort_path, cohort_ckpt, f"cohort-{os.path.basename(out_root)}", available_now)
+    cohort_q = changes_sink(checked, latest_accepted, cohort_path, cohort_ckpt, f"cohort-{os.path.basename(out_root)}", available_now)
     rejects = validation.rejected(checked, "submission_id", "received_at")
     quarantine_q = parquet_sink(rejects, quarantine_path, quarantine_ckpt, f"quarantine-{os.path.basename(out_root)}", available_now)
     return cohort_q, quarantine_q
 
 
+def current_cohort(spark: SparkSession, out_root: str) -> DataFrame:
+    """The cohort as of the batches finished at ``out_root``: each person's latest accepted form."""
+    changes = spark.read.parquet(stream_folders(out_root, "cohort")[0])
+    return latest.latest_per_key(changes, "person_id", ORDER, schemas.COHORT_COLUMNS)
+
+
 def ingest_stream(
     spark: SparkSession,
     forms_path: str,
@@ -45,14 +51,14 @@ def ingest_stream(
     out_root: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Apply every form file now at ``forms_path`` to the cohort at ``out_root``; return the table.
+    """Apply every form file now at ``forms_path`` to the cohort at ``out_root``; return it.
 
     Calling it again with the same ``out_root`` resumes from the checkpoint: only files not
     seen before are read.
     """
     forms = file_stream(spark, forms_path, schemas.SURVEY_SUBMISSIONS, max_files_per_trigger)
     run_to_end(*start_cohort_stream(forms, sites, out_root))
-    return spark.read.parquet(os.path.join(out_root, "cohort"))
+    return current_cohort(spark, out_root)
 
 
 def streaming_ingest_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
