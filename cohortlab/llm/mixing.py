@@ -2,7 +2,7 @@
 
 Every source has a repetition rate: its share of the mix, over its share of the corpus. A
 document is repeated a Poisson number of times with that mean, found by inverting the
-distribution at a uniform number that a seed and the document's id give. No document is
+distribution at a uniform number that a seed and the document's id and text give. No document is
 looked at twice, no source is gathered, and a rerun repeats the same documents. The copies
 are then shuffled globally by a keyed hash.
 """
@@ -63,20 +63,21 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 1) -> DataFrame:
     """The documents of ``docs`` (doc_id, source and any other columns), repeated and shuffled.
 
     Adds ``mix_copy`` (from 1) and ``mix_key``, the hash that orders the mix: read partition by
-    partition, rows come in a random order that mixes all sources. Rows repeating a doc_id are
-    repeated alike. Input columns named like the added ones are replaced.
+    partition, rows come in a random order that mixes all sources. Rows with the same doc_id and
+    text are repeated alike; rows without a doc_id are drawn by their text. Input columns named like the added ones are replaced.
     """
     steps = F.pandas_udf(_poisson_steps, "array<double>")
     rates = stored(rates.select(F.col("source").alias("_mix_source"), steps("rate").alias("_mix_steps")), "mix_rates")
     if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("mix_copy", "mix_key")]
+    identity = [c for c in ("doc_id", "text") if c in docs.columns]
     # 53 bits of the hash make a uniform number between 0 and 1.
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) * F.lit(2.0**-53)
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) * F.lit(2.0**-53)
     joined = docs.join(rates, F.col("source").eqNullSafe(F.col("_mix_source")))
     counted = joined.withColumn("_mix_copies", F.size(F.filter("_mix_steps", lambda p: p <= uniform))).where("_mix_steps IS NOT NULL AND _mix_copies > 0")
     repeated = counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))).alias("mix_copy"))
-    keyed = repeated.withColumn("mix_key", F.xxhash64(F.lit(seed + 1), "doc_id", "mix_copy"))
+    keyed = repeated.withColumn("mix_key", F.xxhash64(F.lit(seed + 1), *identity, "mix_copy"))
     return keyed.repartition("mix_key").sortWithinPartitions("mix_key")
 
 

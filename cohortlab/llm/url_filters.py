@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MOST_LABELS = 12
+#: A host name has at most 253 characters, so at most 127 labels.
+MOST_LABELS = 127
 
 
 def url_host(url: Column) -> Column:

@@ -25,6 +25,13 @@ def test_mix_of_odd_tables(spark):
     assert mixing.mix(docs.limit(0), mixing.repetition_rates(docs.limit(0))).count() == 0
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, "a", f"text {i}") for i in range(3_000)], "doc_id long, source string, text string")
+    mixed = mixing.mix(docs, mixing.repetition_rates(docs))
+    assert abs(mixed.count() - 3_000) < 300
+    assert mixed.select("mix_key").distinct().count() == mixed.count()
+
+
 URLS = {
     "https://User:pw@WWW.Example.com:8080/a?b#c": "www.example.com", "http://example.com.": "example.com", "//cdn.example.org/x": "cdn.example.org",
     "no url": None, "": None, None: None, "http:///x": None,
@@ -38,6 +45,13 @@ def test_hosts(spark):
     assert {r.url: r.h for r in got} == URLS
 
 
+def test_a_deep_host_is_covered_by_its_own_entry(spark):
+    deep = ".".join("abcdefghijklmnopq") + ".org"
+    captures = spark.createDataFrame([(1, f"http://{deep}/", dt.datetime(2024, 1, 2))], "page_id long, url string, fetched_at timestamp")
+    changes = spark.createDataFrame([(deep, "spam", dt.datetime(2024, 1, 1), True)], "entry string, category string, changed_at timestamp, listed boolean")
+    assert url_filters.blocked_captures(captures, changes).first().categories == ["spam"]
+
+
 def test_captures_are_judged_by_entries_active_at_fetch_time(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     changes = [
