@@ -103,8 +103,15 @@ SHAPE_RULES = (
     Rule("long_words", lambda m: m.word_chars > 20 * m.n_words and 2 * len(m.raw) < 3 * len(m.text)),
 )
 BASE_RULES = (too_few_words(50), repeated_words(50))
-#: For filtering a corpus: short clean texts and refrains stay.
-CORPUS_RULES = (too_few_words(3), repeated_words(90), *SHAPE_RULES)
+#: For filtering a corpus: short clean texts and refrains stay. One symbol or one long word says
+#: little about a short text, and a text without spaces counts a word for every 20 characters.
+CORPUS_RULES = (
+    too_few_words(1),
+    repeated_words(90),
+    Rule("symbols", lambda m: m.n_symbols > 1 and 10 * m.n_symbols > max(m.n_words, m.word_chars / 20)),
+    Rule("capitals", lambda m: 2 * m.n_capitals > m.word_chars),
+    Rule("long_words", lambda m: m.word_chars > 20 * m.n_words + 40 and 2 * len(m.raw) < 3 * len(m.text)),
+)
 
 
 def by_rejections_per_cost(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = 1000) -> list[Rule]:

@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop junk: texts of repeated words, symbols or capitals, and those of under three words."""
+    """Drop junk: texts of repeated words, symbols or capitals, and those without any word."""
     return quality.keep_good(docs)
 
 

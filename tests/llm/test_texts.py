@@ -112,6 +112,13 @@ def test_rules_run_by_rejections_per_cost(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_corpus_rules_keep_short_clean_texts(spark):
+    # All texts are made up for the test, the junk too.
+    clean = ["This.", "The shore.", "AT&T grew.", "Telecommunications. Internationalization.", "日本語の文章です。" * 40, "日本語の文章です&" + "日本語の文章です。" * 40]
+    junk = [None, "", " \n", "That*** is.###", "BUY!! NOW!!", "=" * 500, "so so so so so so so"]
+    assert {r.text for r in quality.keep_good(frame(spark, clean + junk)).collect()} == set(clean)
+
+
 def test_license_notices(spark):
     texts = {
         "Released under the MIT License. Also: under THE mit-license!": (2, 1, 6, "mit", "mit"),
