@@ -36,6 +36,7 @@ NOTICES = (
     ("redistribution and use in source and binary forms", "bsd"),
     ("licensed under the creative commons attribution sharealike", "cc-by-sa"),
     ("all rights reserved no part of this publication may be reproduced", "all-rights-reserved"),
+    ("all rights reserved", "all-rights-reserved"),
 )
 
 

@@ -125,6 +125,7 @@ def test_license_notices(spark):
         "relased under the MIT licence": (0, None, None, "", "mit"),
         "Licensed under the GNU General Public License, version 2": (0, None, None, "", "gpl-2"),
         "CC BY-NC by nc cc by nc": (2, 0, 5, "cc-by-nc", "cc-by-nc"),
+        "A story. All rights reserved.": (0, None, None, "", "all-rights-reserved"),
         "nothing to see": (0, None, None, "", ""),
         None: (0, None, None, "", ""),
     }
