@@ -3,7 +3,8 @@
 A notice may be met with up to ``errors`` edits. Cut into one piece more than that, at least
 one piece must stand in the text unchanged (the pigeonhole principle), so an Aho-Corasick
 search for all pieces finds every candidate place in one pass. There the regex library's
-bounded-error matching verifies the notice and reports its span.
+bounded-error matching verifies the notice and reports its span. Edits may fall in the wording
+only: the words that tell licenses apart, such as version numbers, must stand as they are.
 """
 
 from __future__ import annotations
@@ -39,6 +40,17 @@ NOTICES = (
     ("all rights reserved", "all-rights-reserved"),
 )
 
+#: Words of a notice that tell its license from others; runs of them are never edited.
+TELLING = regex.compile(r"((?:(?<![^ ])(?:mit|nc|nd|sa|[0-9]+)(?: |$))+)")
+
+
+def notice_pattern(notice: str, errors: int) -> regex.Pattern:
+    """Matches the notice as whole words, each part of its wording with up to ``errors`` edits."""
+    parts = TELLING.split(notice)
+    wording = [f"(?:{regex.escape(p, literal_spaces=True)}){{e<={errors}}}" if p else "" for p in parts[::2]]
+    telling = [f"(?<![^ ]){regex.escape(p, literal_spaces=True)}" for p in parts[1::2]] + [""]
+    return regex.compile("(?be)(?<![^ ])" + "".join(a + b for a, b in zip(wording, telling)) + "(?![^ ])")
+
 
 @dataclass(frozen=True)
 class Span:
@@ -54,8 +66,7 @@ class Span:
 class Scanner:
     """Searches of one task. ``letters_per_error`` letters of a notice allow one edit.
 
-    Notices that differ in less than their edits (versions of one license) compete: of spans
-    that overlap, the one with the fewest edits stays.
+    Of spans that overlap, the one with the fewest edits stays.
     """
 
     def __init__(self, phrases: dict[str, str] = PHRASES, notices=NOTICES, letters_per_error: int = 12):
@@ -68,8 +79,7 @@ class Scanner:
             cuts = [round(i * len(notice) / (errors + 1)) for i in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 held.setdefault(notice[a:b], []).append((len(self.notices), a))
-            match = regex.compile(f"(?be)(?<![^ ])(?:{regex.escape(notice, literal_spaces=True)}){{e<={errors}}}(?![^ ])")
-            self.notices.append((notice, label, errors, match))
+            self.notices.append((notice, label, errors, notice_pattern(notice, errors)))
         for piece, places in held.items():
             self.seeds.add_word(piece, (len(piece), places))
         self.seeds.make_automaton()
@@ -96,7 +106,7 @@ class Scanner:
             low = max(0, near * 16 - errors)
             low = text.rfind(" ", 0, low + 1) + 1
             hit = match.search(text, low, min(len(text), near * 16 + 16 + len(words) + 2 * errors))
-            if hit:
+            if hit and sum(hit.fuzzy_counts) <= errors:
                 spans[hit.span() + (label,)] = (sum(hit.fuzzy_counts), -len(words), hit.start(), hit.end(), label, len(words))
         kept: list[tuple] = []
         for span in sorted(spans.values()):

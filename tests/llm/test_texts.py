@@ -135,6 +135,17 @@ def test_license_notices(spark):
         assert 0 <= r.score <= 1 and (r.score > 0) == bool(r.labels)
 
 
+@pytest.mark.parametrize("text,label", [
+    ("Licensed under CC BY-SA 4.0", None), ("Licensed under CC BY-ND 4.0", None), ("Licensed under the Apache License, Version 1.1", None),
+    ("Released under the MPL license", None), ("Licensed under the GNU General Public License version 1", None),
+    ("Licenced under CC BY-NC 4.0", "cc-by-nc"), ("Licenced under the Apache Licence, Version 2.0", "apache-2"),
+    ("Relased under the MIT licence", "mit"), ("Licensed under the GNU General Public Licence, version 3", "gpl-3"),
+])
+def test_edits_never_turn_one_license_into_another(text, label):
+    words = b" ".join(licenses.alnum_words(text)).decode()
+    assert [s.label for s in licenses.Scanner().fuzzy(words)] == ([label] if label else [])
+
+
 def test_fingerprints_follow_an_edit():
     text = prose(1, 900)
     edited = text[: len(text) // 2] + "an edit" + text[len(text) // 2 + 20 :]
