@@ -1,9 +1,10 @@
 """The main text of web pages, found by scoring the page's tree.
 
 Every paragraph gives its container, and half to the container above, points for its length
-and commas, less the share of its text in links. The best container and the neighbours that
-score well too are kept, without the parts that are never content: menus, headers, footers,
-sidebars, forms, adverts, notices and comments.
+and commas, less the share of its text in links. The article around the best container is
+kept; on a page that marks no article, everything but the parts that are mostly links. Parts
+that are never content are left out: menus, headers, footers, sidebars, forms, adverts,
+notices and comments.
 """
 
 from __future__ import annotations
@@ -51,11 +52,12 @@ PARAGRAPHS = HEADINGS | frozenset("p pre blockquote li td dd".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "score", "linked", "size", "items")
+    __slots__ = ("tag", "parent", "dropped", "score", "linked", "size", "items", "letters", "links")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.score, self.linked, self.size = 0.0, 0, 0
+        self.letters, self.links = 0, 0
         self.items: list[Node | str] = []
 
 
@@ -119,7 +121,7 @@ def blocks(node: Node) -> Iterator[tuple[Node, str, int]]:
         item = at.items[i]
         if isinstance(item, str):
             parts.append(item)
-            linked += len(item) if link else 0
+            linked += len(" ".join(unescape(item).split())) if link else 0
         elif item.tag in ("br", "hr", "img"):
             parts.append(" ")
         elif not item.dropped:
@@ -130,6 +132,38 @@ def blocks(node: Node) -> Iterator[tuple[Node, str, int]]:
             stack.append((item, 0, link or item.tag == "a"))
 
 
+def weigh(root: Node) -> list[Node]:
+    """Nodes outside dropped parts in page order, with the letters below each and those in links."""
+    nodes, stack = [], [(root, False)]
+    while stack:
+        node, link = stack.pop()
+        link = link or node.tag == "a"
+        node.letters = sum(len("".join(unescape(item).split())) for item in node.items if isinstance(item, str))
+        node.links = node.letters if link else 0
+        nodes.append(node)
+        stack.extend((item, link) for item in reversed(node.items) if isinstance(item, Node) and not item.dropped)
+    for node in nodes[:0:-1]:
+        node.parent.letters += node.letters
+        node.parent.links += node.links
+    return nodes
+
+
+def without_links(root: Node, best: Node) -> list[str]:
+    """Blocks of the page but those of parts that are mostly links; ``best`` and headings stay whole.
+
+    A part that is mostly links may hold text of its own, so its blocks are judged one by one.
+    """
+    opened = {root} - {best}
+    at = best.parent
+    while at:
+        opened.add(at)
+        at = at.parent
+    for node in weigh(root):
+        if node.parent in opened and node is not best and node.tag not in HEADINGS and 2 * node.links > node.letters:
+            opened.add(node)
+    return [text for holder, text, linked in blocks(root) if holder not in opened or 2 * linked <= len(text)]
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the main text joined by line feeds; empty if the page has none."""
     if not html:
@@ -152,21 +186,7 @@ def main_text(html: str | None) -> str:
     article = best
     while article and article.tag not in ("article", "main"):
         article = article.parent
-    best = article or best
-    kept = [best]
-    if best.parent and not article:
-        bar = max(1.0, 0.2 * best.score)
-        kept = [n for n in best.parent.items if isinstance(n, Node) and not n.dropped and (n is best or n.score >= bar or n.tag in HEADINGS or _prose(n))]
-    return "\n".join(text for n in kept for _, text, _ in blocks(n))
-
-
-def _prose(node: Node) -> bool:
-    """A paragraph beside the best container: long with few links, or a sentence without any."""
-    if node.tag != "p":
-        return False
-    found = [(text, linked) for _, text, linked in blocks(node)]
-    size, linked = sum(len(t) for t, _ in found), sum(n for _, n in found)
-    return size > 80 and 4 * linked < size or size > 0 and not linked and found[-1][0][-1] in ".!?"
+    return "\n".join([text for _, text, _ in blocks(article)] if article else without_links(root, best))
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -177,6 +177,9 @@ PAGES = {
     "<div id='header'><a href='/'>Home</a></div><div class=content><h2>Title</h2><p>First, with commas, and more.</p><p>Second one.</div>"
     "<div class='comments'><p>Nice, really, I liked, it, a lot, thanks.</div>": "Title\nFirst, with commas, and more.\nSecond one.",
     "<main><p>a  \n b</p><script>var x='<p>no</p>'</script><form>no</form><!-- <p>no</p> --><ul><li>x<li>y</ul></main>": "a b\nx\ny",
+    "<div><section>" + "<p>A long paragraph, with commas, and more of it.</p>" * 30 + "</section>bare text<section><p>Last</p><p>words</p></section>"
+    "<ul><li>item</ul><table><tr><td>cell</table><ul><li><a>one link</a><li><a>another link</a></ul></div><div>Below, see <a>this</a>.</div>":
+    "A long paragraph, with commas, and more of it.\n" * 30 + "bare text\nLast\nwords\nitem\ncell\nBelow, see this.",
     "": "", "<html></html>": "", "just text": "just text", "<p>1 < 2 and 3 > 2</p>": "1 < 2 and 3 > 2",
 }
 
