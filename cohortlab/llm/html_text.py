@@ -9,6 +9,7 @@ notices and comments.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html import unescape
 
@@ -28,14 +29,18 @@ _MARKUP = regex.compile(
 _NAMED = regex.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", regex.I)
 
 #: Elements that never hold an article's text.
-DROPPED = frozenset("nav header footer aside form button select option input label dialog menu head object canvas audio video".split())
-#: Words in class, id or role that mark the same.
+DROPPED = frozenset("nav header footer aside button select option input label dialog menu head object canvas audio video".split())
+#: Words in class, id or role that mark the same, unless they mark most of the page's text: many
+#: wrappers of an article are named for a part they hold or for the tool that made them. Names
+#: such as has-sidebar and comments-open tell a state and mark nothing.
 DROPPED_NAMES = regex.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal"
+    r"(?<![a-z])(?<!(?:has|with|without|no)[-_])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal"
     r"|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|search|share|sharing|sidebar|signup|social|sponsor(?:ed)?"
-    r"|subscribe|toolbar|widget)(?![a-z])",
+    r"|subscribe|toolbar|widget)(?![a-z]|[-_](?:open|closed|enabled|disabled)(?![a-z]))",
     regex.I,
 )
+#: Of these, words for parts that often hold more text than the article and don't wrap it.
+OWN_TEXT = frozenset("ad ads advert adverts advertisement comment comments consent cookie cookies disqus replies".split())
 KEPT_TAGS = frozenset("html body main article".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section"
@@ -52,10 +57,10 @@ PARAGRAPHS = HEADINGS | frozenset("p pre blockquote li td dd".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "score", "linked", "size", "items", "letters", "links")
+    __slots__ = ("tag", "parent", "dropped", "score", "linked", "size", "items", "letters", "links", "marks")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.dropped, self.marks = tag, parent, tag in DROPPED, marks
         self.score, self.linked, self.size = 0.0, 0, 0
         self.letters, self.links = 0, 0
         self.items: list[Node | str] = []
@@ -63,7 +68,7 @@ class Node:
 
 def parse(html: str) -> Node:
     """A tree of elements and text; unclosed elements end as browsers end them."""
-    root = here = Node("root", None, False)
+    root = here = Node("root", None)
     end = 0
     for tag in _MARKUP.finditer(html):
         if tag.start() > end:
@@ -81,7 +86,7 @@ def parse(html: str) -> Node:
             continue
         if name in BLOCKS:
             at = here
-            while at.parent and at.tag not in BLOCKS and at.tag not in DROPPED:
+            while at.parent and at.tag not in BLOCKS and at.tag not in DROPPED and at.tag != "form":
                 at = at.parent
             if at.tag == "p":
                 here = at.parent
@@ -93,7 +98,8 @@ def parse(html: str) -> Node:
             if at.tag in ends:
                 here = at.parent
         named = " ".join(a or b or c for a, b, c in _NAMED.findall(tag[4])) if "=" in tag[4] else ""
-        node = Node(name, here, name in DROPPED or (name not in KEPT_TAGS and bool(named) and bool(DROPPED_NAMES.search(named))))
+        marks = frozenset(DROPPED_NAMES.findall(named.lower())) if named and name not in KEPT_TAGS else frozenset()
+        node = Node(name, here, marks | {"form"} if name == "form" else marks)
         here.items.append(node)
         if name not in VOID and not tag[4].endswith("/"):
             here = node
@@ -148,6 +154,32 @@ def weigh(root: Node) -> list[Node]:
     return nodes
 
 
+def drop_marked(root: Node) -> None:
+    """Drop forms and parts marked by name, but no part and no word that marks most of the text.
+
+    Parts with text of their own go first, unless the page has no other text, so that a long
+    discussion doesn't outweigh the article.
+    """
+    for own in (True, False):
+        nodes = weigh(root)
+        marks = {n: found for n in nodes if (found := frozenset(m for m in n.marks if (m in OWN_TEXT) == own))}
+        if not marks:
+            continue
+        total = root.letters - root.links
+        most = total - 1 if own else total / 2
+        marks = {n: found for n, found in marks.items() if n.letters - n.links <= most or not total}
+        held: Counter[str] = Counter()
+        above: dict[Node, frozenset[str]] = {}
+        for n in nodes:
+            outer = above.get(n.parent, frozenset())
+            found = marks.get(n, frozenset())
+            for mark in found - outer:
+                held[mark] += n.letters - n.links
+            above[n] = outer | found
+        for n, found in marks.items():
+            n.dropped = any(held[mark] <= most or not total for mark in found)
+
+
 def without_links(root: Node, best: Node) -> list[str]:
     """Blocks of the page but those of parts that are mostly links; ``best`` and headings stay whole.
 
@@ -169,6 +201,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     root = parse(html)
+    drop_marked(root)
     scored: dict[int, Node] = {}
     for holder, text, linked in blocks(root):
         container = holder.parent if holder.parent and holder.tag in PARAGRAPHS else holder

@@ -180,6 +180,14 @@ PAGES = {
     "<div><section>" + "<p>A long paragraph, with commas, and more of it.</p>" * 30 + "</section>bare text<section><p>Last</p><p>words</p></section>"
     "<ul><li>item</ul><table><tr><td>cell</table><ul><li><a>one link</a><li><a>another link</a></ul></div><div>Below, see <a>this</a>.</div>":
     "A long paragraph, with commas, and more of it.\n" * 30 + "bare text\nLast\nwords\nitem\ncell\nBelow, see this.",
+    "<div class='content has-sidebar'><p>The article's text.</p><div class=sidebar><p>Aside.</p></div></div>": "The article's text.",
+    "<div class='layout sidebar-left'><p>The article's text.</p><div class=sidebar><p>Aside.</p></div></div><p>Imprint.</p>": "The article's text.\nImprint.",
+    "<div class='post comments-open'><p>The article's text.</p><div class=comments><p>Nice.</p></div></div><p>Imprint.</p>": "The article's text.\nImprint.",
+    "<div class='elementor-widget'><h2>Title</h2></div><div class='elementor-widget'><p>One.</p></div><div class='elementor-widget'><p>Two.</p></div>"
+    "<div class=footer>Foot</div>": "Title\nOne.\nTwo.",
+    "<form id=page><div><p>All in one form.</p><form class=search>Find</form><select><option>x</select></div></form>": "All in one form.",
+    "<form>Bare text<br>in a form</form>": "Bare text in a form",
+    "<div class=post-widget><p>Short article.</p></div><div class=comments><p>A much longer comment, which says a lot.</p></div>": "Short article.",
     "": "", "<html></html>": "", "just text": "just text", "<p>1 < 2 and 3 > 2</p>": "1 < 2 and 3 > 2",
 }
 
