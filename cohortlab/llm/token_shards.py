@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.byte_pairs import PATTERN, RANK_FILE, read_ranks
 from cohortlab.llm.text import documents, map_chunks, stored
+from cohortlab.sources.storage import new_run_folder
 
 
 @dataclass(frozen=True)
@@ -136,9 +137,11 @@ def _packed(layout: Layout) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def training_shards(sequences: DataFrame, layout: Layout = Layout()) -> DataFrame:
-    """One row per shard, its sequences in the order of their slots.
+def training_shards(sequences: DataFrame, layout: Layout = Layout(), path: str | None = None) -> DataFrame:
+    """Write one row per shard, its sequences in the order of their slots, and read the table back.
 
+    The table goes to ``path``, which must not exist yet, or to a fresh folder below the shared
+    checkpoint folder, so reading from a slot on never shuffles or packs again.
     ``tokens`` holds ``n_sequences`` sequences of ``layout.stride`` bytes; ``doc_ids`` and
     ``parts`` tell where each comes from. Slots are spread evenly by the permutation, so the
     range of shards that a partition writes is known without sampling. Only the last shard
@@ -156,7 +159,10 @@ def training_shards(sequences: DataFrame, layout: Layout = Layout()) -> DataFram
     placed = sequences.withColumn("slot", slot_of("number")).select("slot", "doc_id", "part", "tokens")
     span = -(-max(1, shards) // partitions) * layout.per_shard
     dealt = placed.repartitionById(partitions, F.floor(F.col("slot") / span).cast("int")).sortWithinPartitions("slot")
-    return dealt.mapInArrow(_packed(layout), "shard long, first_slot long, n_sequences int, doc_ids array<long>, parts array<int>, tokens binary")
+    packed = dealt.mapInArrow(_packed(layout), "shard long, first_slot long, n_sequences int, doc_ids array<long>, parts array<int>, tokens binary")
+    path = path or new_run_folder(spark, "shards")
+    packed.write.parquet(path)
+    return spark.read.schema(packed.schema).parquet(path)
 
 
 def tokens_from(shards: DataFrame, slot: int, layout: Layout = Layout()) -> DataFrame:
@@ -166,10 +172,10 @@ def tokens_from(shards: DataFrame, slot: int, layout: Layout = Layout()) -> Data
     return shards.where(F.col("shard") >= shard).select("shard", cut.alias("tokens")).orderBy("shard")
 
 
-def document_training_shards(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """All documents as token sequences in training order.
+def document_training_shards(spark: SparkSession, data_dir: str, ranks_path: str | None = None, path: str | None = None) -> DataFrame:
+    """All documents as token sequences in training order, written to ``path`` or a fresh folder.
 
     ``ranks_path`` defaults to the rank file in the folder TOKENIZER_DIR names.
     """
     ranks = read_ranks(spark, ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return training_shards(token_sequences(documents(spark, data_dir, "doc_id", "text"), ranks))
+    return training_shards(token_sequences(documents(spark, data_dir, "doc_id", "text"), ranks), path=path)

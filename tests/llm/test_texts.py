@@ -78,6 +78,17 @@ def test_shards_hold_every_sequence_once_and_resume(spark, encoding):
     assert rest == whole[7 * layout.stride :]
 
 
+def test_shards_are_written_and_read_from_their_folder(spark, tmp_path):
+    layout = token_shards.Layout(length=8, per_shard=5)
+    sequences = token_shards.token_sequences(frame(spark), byte_pairs.read_ranks(spark, RANKS), layout)
+    given = token_shards.training_shards(sequences, layout, f"{tmp_path}/shards")
+    fresh = token_shards.training_shards(sequences, layout)
+    assert given.inputFiles() and all(f"{tmp_path}/shards/" in f for f in given.inputFiles())
+    assert fresh.inputFiles() and not set(fresh.inputFiles()) & set(sequences.inputFiles())
+    assert sorted(given.collect()) == sorted(fresh.collect()) == sorted(spark.read.parquet(f"{tmp_path}/shards").collect())
+    assert token_shards.training_shards(sequences.limit(0), layout).count() == 0
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 1000, 4097])
 def test_slots_are_a_permutation(size):
     import numpy as np
