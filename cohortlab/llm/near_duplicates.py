@@ -146,8 +146,8 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     ``component_id`` is the smallest doc_id reachable over links of the required similarity;
     ``kept`` marks the document of that id. A text that is null, empty or without words has
     no shingles and is linked with nothing. Repeated rows get the same result; rows with one
-    doc_id and different texts are each judged by their own text. A row without doc_id cannot join a group: its component is null and it
-    is kept. An empty table gives an empty result.
+    doc_id and different texts count as one document. A row without doc_id cannot join a group:
+    its component is null and it is kept. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -173,16 +173,32 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     )
 
 
+def keyed_by_text(docs: DataFrame) -> DataFrame:
+    """(key, row) of each row with a doc_id: one key for each doc_id and text, in doc_id order.
+
+    Where no two texts share an id, the key is the doc_id.
+    """
+    doc_id, mark = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark")
+    named = docs.where("doc_id IS NOT NULL").select(F.struct("*").alias("row"), doc_id, mark)
+    if named.groupBy("doc_id").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low != high").isEmpty():
+        return named.select(F.col("doc_id").alias("key"), "row")
+    # Ids that grow along the sorted partitions; stored, so that every later read sees the same.
+    keys = named.select("doc_id", "mark").distinct().orderBy("doc_id", "mark").withColumn("key", F.monotonically_increasing_id())
+    return named.join(stored(keys, "text_keys"), ["doc_id", "mark"]).select("key", "row")
+
+
 def without_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One document of each group of near duplicates, with all columns of ``docs``.
 
-    The document with the smallest doc_id stays; of several rows with that id, one stays.
-    Rows without doc_id and documents without words all stay.
+    The document with the smallest doc_id stays; of rows that repeat its id and text, one stays.
+    Rows that share an id but differ in text are separate documents. Rows without doc_id and
+    documents without words all stay.
     """
-    judged = near_duplicate_groups(docs, settings).where("doc_id IS NOT NULL")
-    gone = judged.groupBy("doc_id").agg(F.max("kept").alias("stays")).where("NOT stays")
-    named = docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    keyed = keyed_by_text(docs)
+    judged = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), settings)
+    gone = judged.groupBy(F.col("doc_id").alias("key")).agg(F.max("kept").alias("stays")).where("NOT stays")
+    named = keyed.join(gone, "key", "left_anti").dropDuplicates(["key"])
+    return named.select("row.*").unionByName(docs.where("doc_id IS NULL"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,13 @@ def test_filter_keeps_one_of_each_group_and_all_columns(spark):
     assert without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_filter_judges_texts_that_share_an_id_separately(spark):
+    one, two, three = (prose(i, 50) for i in range(3))
+    rows = [(5, one), (5, two), (5, two), (7, two), (9, three), (9, one), (3, three), (8, None)]
+    got = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([(5, one), (5, two), (3, three), (8, None)], key=repr)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(60)] + [(1000, 1000 + i) for i in range(1, 50)] + [(2, 1)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
