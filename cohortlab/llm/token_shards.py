@@ -161,7 +161,7 @@ def training_shards(sequences: DataFrame, layout: Layout = Layout(), path: str |
     dealt = placed.repartitionById(partitions, F.floor(F.col("slot") / span).cast("int")).sortWithinPartitions("slot")
     packed = dealt.mapInArrow(_packed(layout), "shard long, first_slot long, n_sequences int, doc_ids array<long>, parts array<int>, tokens binary")
     path = path or new_run_folder(spark, "shards")
-    packed.write.parquet(path)
+    packed.write.parquet(path, compression="zstd")
     return spark.read.schema(packed.schema).parquet(path)
 
 
