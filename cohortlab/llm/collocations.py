@@ -41,7 +41,7 @@ class Settings:
     least: int = 10
     share: int = 50
     top: int = 2000
-    suffixes: int = 2_000_000
+    suffixes: int = 1_000_000
 
 
 def words(text: str | None, section: int = 1 << 20) -> Iterator[list[bytes]]:
@@ -61,15 +61,18 @@ def words(text: str | None, section: int = 1 << 20) -> Iterator[list[bytes]]:
 class Hashes(dict):
     """64-bit hashes of one language's words, above 0; 0 is the end of a piece."""
 
-    def __init__(self, lang: str, seed: int, limit: int = 400_000):
+    def __init__(self, lang: str, seed: int, limit: int = 100_000):
         super().__init__({END: 0})
         self.seed, self.limit = xxhash.xxh3_64_intdigest(lang.encode(), seed), limit
 
+    def of(self, word: bytes) -> int:
+        return xxhash.xxh3_64_intdigest(word, self.seed) or 1
+
     def __missing__(self, word: bytes) -> int:
         if len(self) > self.limit:
             self.clear()
             self[END] = 0
-        value = self[word] = xxhash.xxh3_64_intdigest(word, self.seed) or 1
+        value = self[word] = self.of(word)
         return value
 
 
@@ -85,7 +88,7 @@ def _count_words(seed: int, limit: int, batches: Iterator[pa.RecordBatch]) -> It
     """(id, lang, word, n) of the words of a task, in parts of about ``limit`` distinct words."""
 
     def counted() -> pa.RecordBatch:
-        rows = [(lang, w, n, hashes[lang][w]) for lang, held in found.items() for w, n in held.items() if w != END]
+        rows = [(lang, w, n, hashes[lang].of(w)) for lang, held in found.items() for w, n in held.items() if w != END]
         lang, word, n, ids = zip(*rows) if rows else ((), (), (), ())
         return pa.RecordBatch.from_arrays(
             [pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(lang, pa.string()), pa.array(word, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
@@ -106,7 +109,7 @@ def _count_words(seed: int, limit: int, batches: Iterator[pa.RecordBatch]) -> It
 def word_counts(texts: DataFrame, settings: Settings) -> tuple[DataFrame, int]:
     """Every word's hash, language and count, and the seed of the hashes."""
     for seed in count():
-        partial_counts = texts.mapInArrow(partial(_count_words, seed, settings.suffixes // 8), "id long, lang string, word string, n long")
+        partial_counts = texts.mapInArrow(partial(_count_words, seed, settings.suffixes // 5), "id long, lang string, word string, n long")
         found = stored(partial_counts.groupBy("id", "lang", "word").agg(F.sum("n").alias("n")), "word_counts")
         if found.groupBy("id").count().where("count > 1").isEmpty():
             return found, seed
