@@ -230,9 +230,13 @@ def collocations(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     three = reduce(lambda t, i: t.join(word(i), f"w{i}"), (1, 2, 3), triples.join(head, ["w1", "w2"]).join(tail, ["w2", "w3"])).select(
         "lang", F.concat_ws(" ", "word1", "word2", "word3").alias("phrase"), "a", F.least(cut(1, "n1", "tail"), cut(2, "head", "n3")).alias("cut")
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = two.union(three).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= settings.top)
-    return best.join(found.groupBy("lang").agg(F.sum("n").alias("n")), "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    best = two.union(three).withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    for group in (("lang", "part"), ("lang",)):  # the best of each part first, so no task meets a whole language
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= settings.top)
+    return best.join(found.groupBy("lang").agg(F.sum("n").alias("n")), "lang").select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
+    )
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
