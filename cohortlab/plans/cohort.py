@@ -4,7 +4,8 @@
 table, keeps each person's latest accepted form and writes the cohort table, replacing the
 previous one. ``merge_batch`` upserts a batch of newly received forms into an existing
 cohort table by person; the latest-form rule makes the merge idempotent and independent of
-batch order, so re-running a batch changes nothing.
+batch order, so re-running a batch changes nothing. Both tables keep their former state until
+the new one is complete (`cohortlab.sources.named`).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import datetime as dt
 import os
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ from cohortlab.functions import columns as C
 from cohortlab.operators import latest, validation
 from cohortlab.plans import sql
 from cohortlab.sources import schemas, tables
-from cohortlab.sources.storage import cut_lineage, new_run_folder
+from cohortlab.sources.named import NamedTable
+from cohortlab.sources.storage import new_run_folder
 
 ORDER = ("received_at", "submission_id")
 
@@ -41,12 +44,35 @@ def latest_accepted(validated: DataFrame) -> DataFrame:
 
 
 def ingest(forms: DataFrame, sites: DataFrame, cohort_path: str, quarantine_path: str) -> Ingested:
-    """Validate forms, write the quarantine and cohort tables, and return both read back."""
+    """Validate forms, replace the named quarantine and cohort tables, and return both read back."""
     spark = forms.sparkSession
     checked = validation.validate(forms, sites)
-    tables.write_table(validation.rejected(checked, "submission_id", "received_at"), quarantine_path)
-    tables.write_table(latest_accepted(checked), cohort_path)
-    return Ingested(spark.read.parquet(cohort_path), spark.read.parquet(quarantine_path), cohort_path, quarantine_path)
+    quarantine = NamedTable(spark, quarantine_path).replace(validation.rejected(checked, "submission_id", "received_at"))
+    cohort = NamedTable(spark, cohort_path).replace(latest_accepted(checked))
+    return Ingested(cohort, quarantine, cohort_path, quarantine_path)
+
+
+def current_cohort(spark: SparkSession, cohort_path: str) -> DataFrame:
+    """The named cohort table: each person's latest form in its version and the changes since."""
+    parts = NamedTable(spark, cohort_path).parts(schemas.COHORT_COLUMNS)
+    if not parts:
+        raise FileNotFoundError(f"no cohort at {cohort_path}")
+    if len(parts) == 1 and NamedTable(spark, cohort_path).batches() == 0:
+        return parts[0]
+    return latest.latest_per_key(reduce(DataFrame.unionByName, parts), "person_id", ORDER, schemas.COHORT_COLUMNS)
+
+
+def apply_changes(spark: SparkSession, cohort_path: str, changes: DataFrame, batch_id: str | int, most_batches: int = 50) -> None:
+    """Add a batch's latest accepted forms to the named cohort table.
+
+    A batch costs what it holds. Once ``most_batches`` have gathered, the whole cohort is written
+    as a new version, so that reading it never meets more of them. A form counts the same in the
+    version and in a batch, so a batch that is replayed after that changes nothing.
+    """
+    table = NamedTable(spark, cohort_path)
+    table.add_changes(changes, batch_id)
+    if table.batches() >= most_batches:
+        table.replace(current_cohort(spark, cohort_path))
 
 
 def merge_batch(
@@ -58,23 +84,24 @@ def merge_batch(
     batch_id: str,
     out_path: str | None = None,
 ) -> DataFrame:
-    """Upsert a batch of raw forms into the cohort table at ``cohort_path``.
+    """Upsert a batch of raw forms into the named cohort table at ``cohort_path``.
 
     A new person is inserted; an existing person's row is replaced only by an accepted form
     later by (received_at, submission_id). Rejected forms of the batch are written to
     ``quarantine_root/batch_id=<batch_id>``, replacing an earlier run of the same batch.
-    With ``out_path`` the merged cohort is written there once and the old table stays; without
-    it the merged rows are materialized in the checkpoint folder and then replace the table.
+    The batch's changes are added to the table, which stays readable throughout. With
+    ``out_path`` the merged cohort becomes the table there and the old one stays as it is.
     """
     checked = validation.validate(batch, sites)
     tables.write_table(
         validation.rejected(checked, "submission_id", "received_at"),
         os.path.join(quarantine_root, f"batch_id={batch_id}"),
     )
-    current = spark.read.parquet(cohort_path)
-    merged = latest.merge_latest(current, latest_accepted(checked), "person_id", ORDER)
-    tables.write_table(merged if out_path else cut_lineage(merged), out_path or cohort_path)
-    return spark.read.parquet(out_path or cohort_path)
+    if out_path:
+        merged = latest.merge_latest(current_cohort(spark, cohort_path), latest_accepted(checked), "person_id", ORDER)
+        return NamedTable(spark, out_path).replace(merged)
+    apply_changes(spark, cohort_path, latest_accepted(checked), batch_id)
+    return current_cohort(spark, cohort_path)
 
 
 def utc(ts: dt.datetime) -> F.Column:
@@ -105,19 +132,20 @@ class CohortJobs:
     def path(self, name: str) -> str:
         return os.path.join(self.work_dir, name)
 
-    def ingest(self, forms: DataFrame | None = None, name: str = "cohort") -> Ingested:
-        return ingest(forms if forms is not None else self.forms(), self.sites(), self.path(name), self.path(f"{name}_quarantine"))
+    def ingest(self, forms: DataFrame | None = None, name: str = "cohort", quarantine: str | None = None) -> Ingested:
+        return ingest(forms if forms is not None else self.forms(), self.sites(), self.path(name), self.path(quarantine or f"{name}_quarantine"))
 
     def as_of(self, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
         forms = self.forms().where(F.col("received_at") <= utc(as_of))
         return self.ingest(forms, name=f"cohort_as_of_{uuid.uuid4().hex[:12]}").cohort
 
-    def merge_late(self, cutoff: dt.datetime = DEFAULT_MERGE_CUTOFF) -> DataFrame:
-        forms = self.forms()
-        name = f"merged_{uuid.uuid4().hex[:12]}"
-        base = self.ingest(forms.where(F.col("received_at") < utc(cutoff)), name=name)
+    def merge_late(self, cutoff: dt.datetime = DEFAULT_MERGE_CUTOFF, out_dir: str | None = None) -> DataFrame:
+        """Build the cohort of forms before the cutoff, then add the later ones as a batch."""
+        root, forms = out_dir or self.path(f"merged_{uuid.uuid4().hex[:12]}"), self.forms()
+        cohort_path = os.path.join(root, "cohort")
+        ingest(forms.where(F.col("received_at") < utc(cutoff)), self.sites(), cohort_path, os.path.join(root, "quarantine"))
         batch = forms.where(F.col("received_at") >= utc(cutoff))
-        return merge_batch(self.spark, base.cohort_path, batch, self.sites(), self.path(f"{name}_batches"), f"{cutoff:%Y%m%dT%H%M%S}", self.path(f"{name}_with_late"))
+        return merge_batch(self.spark, cohort_path, batch, self.sites(), os.path.join(root, "batches"), f"{cutoff:%Y%m%dT%H%M%S}")
 
 
 def approx_distinct_persons_by_site(forms: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -22,9 +22,16 @@ def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_for(spark, data_dir).cohort
 
 
-def ingest_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current cohort: each person's latest accepted survey form."""
-    return _cohort(spark, data_dir)
+def ingest_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current cohort: each person's latest accepted survey form.
+
+    With ``out_dir`` it becomes the named table ``out_dir/cohort``, beside the rejected forms in
+    ``out_dir/quarantine``. A later call replaces both; one that fails leaves them as they were.
+    `cohort.current_cohort` reads the table.
+    """
+    if out_dir is None:
+        return _cohort(spark, data_dir)
+    return CohortJobs(spark, data_dir, out_dir).ingest(quarantine="quarantine").cohort
 
 
 def quarantined_forms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +51,12 @@ def cohort_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return CohortJobs(spark, data_dir, study_for(spark, data_dir).work_dir).as_of()
 
 
-def merge_late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort built from forms before the cutoff, then upserted with the later forms."""
-    return CohortJobs(spark, data_dir, study_for(spark, data_dir).work_dir).merge_late()
+def merge_late_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cohort built from forms before the cutoff, then upserted with the later forms.
+
+    With ``out_dir`` the merged cohort is the named table ``out_dir/cohort``.
+    """
+    return CohortJobs(spark, data_dir, study_for(spark, data_dir).work_dir).merge_late(out_dir=out_dir)
 
 
 def approx_distinct_persons_by_site(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,32 +63,21 @@ def parquet_sink(df: DataFrame, path: str, checkpoint: str, name: str, available
     return writer.start()
 
 
-def changes_sink(
-    df: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, name: str, available_now: bool = True
+def batch_sink(
+    df: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, name: str, available_now: bool = True, mode: str = "append"
 ) -> StreamingQuery:
-    """Write ``reduce_batch`` of every batch to a folder of its own below ``path``.
+    """Hand every batch and its number to ``apply``, which must bear a replay of the last one.
 
-    Batches keep their numbers when a stream resumes or replays, so each lands exactly once.
+    Batches keep their numbers when a stream resumes or replays.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduce_batch(batch).write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
-
-    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).queryName(name)
+    writer = df.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def complete_sink(df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool = True) -> StreamingQuery:
     """Keep the table at ``path`` equal to an aggregation's complete result."""
-    writer = (
-        df.writeStream.outputMode("complete")
-        .foreachBatch(overwrite_each_batch(path))
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return batch_sink(df, overwrite_each_batch(path), checkpoint, name, available_now, mode="complete")
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

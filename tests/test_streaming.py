@@ -39,7 +39,7 @@ def test_cohort_stream_equals_batch_after_restart(spark, sf001, scratch):
     resumed = cohort_stream.ingest_stream(spark, os.path.join(scratch, "in"), sites, out, max_files_per_trigger=2)
     batch = CohortJobs(spark, sf001, os.path.join(scratch, "batch")).ingest()
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, batch.cohort.collect()))
-    resent = spark.read.parquet(os.path.join(out, "cohort")).groupBy("batch").count().orderBy("batch").collect()
+    resent = spark.read.parquet(os.path.join(out, "cohort", "changes", "after=0")).groupBy("batch").count().orderBy("batch").collect()
     assert len(resent) == 5 and all(r["count"] < resumed.count() for r in resent)  # a batch writes its own persons only
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     assert quarantine.count() == quarantine.select("submission_id").distinct().count() == batch.quarantine.count()
