@@ -1,5 +1,5 @@
-"""Screened persons followed to confirmed kidney disease: incidence over time, and a model
-trained on confirmed outcomes beside the deployed one.
+"""Screened persons followed to confirmed kidney disease: incidence over time, hazard ratios, and
+a model trained on confirmed outcomes beside the deployed one.
 
 A person enters at one request; only follow-ups observed later count. Entries hold one row per
 person, so joining them with follow-ups never multiplies rows.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlab import presets as P
 from cohortlab.functions import study as S
 from cohortlab.operators import features as feats
-from cohortlab.operators import metrics, modeling
+from cohortlab.operators import metrics, modeling, survival
 from cohortlab.plans.intake import accepted_requests
 from cohortlab.plans.study import study_for
 from cohortlab.sources import tables
@@ -36,6 +36,16 @@ def checks_after_entry(entries: DataFrame, followups: DataFrame) -> DataFrame:
     return entries.join(followups, "person_id").where(F.col("observed_at") > F.col("requested_at"))
 
 
+def leaving_days(entries: DataFrame, followups: DataFrame) -> DataFrame:
+    """Each followed person's columns, the whole ``day`` they leave and whether with an ``event``."""
+    ends = checks_after_entry(entries.select("person_id", "requested_at"), followups).groupBy("person_id").agg(
+        F.min(F.when(F.col("ckd_confirmed") == 1, F.col("observed_at"))).alias("event_at"), F.max("observed_at").alias("last_at")
+    )
+    stay = F.unix_micros(F.coalesce("event_at", "last_at")) - F.unix_micros("requested_at")
+    left = entries.join(ends, "person_id").withColumns({"day": F.floor(stay / MICROS_PER_DAY).cast("int"), "event": F.col("event_at").isNotNull().cast("int")})
+    return left.drop("event_at", "last_at")
+
+
 def incidence(entries: DataFrame, followups: DataFrame) -> DataFrame:
     """Kaplan-Meier cumulative incidence of confirmed disease per ``runner_cat`` and day.
 
@@ -43,13 +53,8 @@ def incidence(entries: DataFrame, followups: DataFrame) -> DataFrame:
     of their last follow-up. Persons are counted per day first; the running totals then go
     over one row per category and day.
     """
-    checks = checks_after_entry(entries.where("runner_cat IS NOT NULL"), followups)
-    persons = checks.groupBy("person_id", "runner_cat", "requested_at").agg(
-        F.min(F.when(F.col("ckd_confirmed") == 1, F.col("observed_at"))).alias("event_at"), F.max("observed_at").alias("last_at")
-    )
-    stay = F.unix_micros(F.coalesce("event_at", "last_at")) - F.unix_micros("requested_at")
-    days = persons.groupBy("runner_cat", F.floor(stay / MICROS_PER_DAY).cast("int").alias("day")).agg(
-        F.count("*").alias("leaving"), F.count("event_at").alias("events")
+    days = leaving_days(entries.where("runner_cat IS NOT NULL"), followups).groupBy("runner_cat", "day").agg(
+        F.count("*").alias("leaving"), F.sum("event").alias("events")
     )
     by_day = Window.partitionBy("runner_cat")
     days = days.withColumn("at_risk", F.sum("leaving").over(by_day.orderBy(F.desc("day"))))
@@ -64,6 +69,20 @@ def confirmed_ckd_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidence(entries, tables.followup_outcomes(spark, data_dir))
 
 
+HAZARD_PREDICTORS = (
+    "weekly_km", "sleep_hrs", "stress_score", "calories", "protein_g", "sugar_g", "fiber_g", "sodium_mg",
+    "age", "sex", "pir", "bmi", "htn", "diabetes_risk",
+)
+
+
+def ckd_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures at screening go with kidney disease confirmed sooner, all else being equal."""
+    requests = accepted_requests(tables.intake_requests(spark, data_dir), tables.collection_sites(spark, data_dir))
+    measured = requests.withColumns({"htn": S.htn(), "runner_cat": S.runner_cat()})
+    entries = earliest_requests(measured, (*HAZARD_PREDICTORS, "runner_cat")).where("runner_cat IS NOT NULL")
+    return survival.hazard_ratios(leaving_days(entries, tables.followup_outcomes(spark, data_dir)), HAZARD_PREDICTORS)
+
+
 def confirmed_rows(requests: DataFrame, followups: DataFrame) -> DataFrame:
     """Model rows of persons' first scorable requests, labelled by their latest later follow-up."""
     entries = earliest_requests(feats.featurize(requests).where(feats.model_row_ok(label=None)), P.MODEL_FEATURES)
