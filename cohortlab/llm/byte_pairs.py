@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -35,6 +35,9 @@ LONG_WORD = 400
 #: Words that a task remembers before it forgets those it met least recently.
 REMEMBERED = 250_000
 LEARNED_AT_ONCE = 25_000
+#: Characters encoded and ids decoded at once, which bounds memory whatever a text's length.
+SECTION = 4 << 20
+DECODED_AT_ONCE = 1 << 20
 
 # ``id`` numbers the bytes of all words in order; ``word`` tells where a word ends. A pair is
 # known by its left token's row, ``rank`` is what the pair merges into. A word without a pair
@@ -117,6 +120,23 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def text_sections(text: str, size: int = SECTION) -> Iterator[str]:
+    """A text in sections of about ``size`` characters that split into the same words.
+
+    A section ends before a single space between two other characters, where a word always ends.
+    """
+    start = 0
+    while len(text) - start > size:
+        end = text.find(" ", start + size)
+        while 0 < end < len(text) - 1 and (text[end - 1].isspace() or text[end + 1].isspace()):
+            end = text.find(" ", end + 1)
+        if not 0 < end < len(text) - 1:
+            break
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 class BytePairs:
     """Encoder and decoder of one task. ``ranks`` must hold every single byte."""
 
@@ -132,7 +152,7 @@ class BytePairs:
                 if token[:i] in ranks and token[i:] in ranks:
                     merges.append((ranks[token[:i]], ranks[token[i:]], rank))
         lft, rgt, merged = np.array(merges, np.int32).reshape(-1, 3).T
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         self._table("merges", lft=lft, rgt=rgt, merged=merged)
         self._table("vocabulary", id=np.array(list(ranks.values()), np.int32), letters=[t.decode("latin-1") for t in ranks])
         self.ids: dict[str, bytes] = {}
@@ -186,7 +206,23 @@ class BytePairs:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; null counts as empty."""
-        split = [self.split(t) if t else [] for t in texts]
+        owner, sections = [], []
+        for i, text in enumerate(texts):
+            for section in text_sections(text or ""):
+                owner.append(i)
+                sections.append(section)
+        found: list[list[np.ndarray]] = [[] for _ in texts]
+        start = size = 0
+        for i, section in enumerate([*sections, None]):
+            if section is None or size > SECTION:
+                for at, ids in zip(owner[start:i], self._encode(sections[start:i])):
+                    found[at].append(ids)
+                start, size = i, 0
+            size += len(section or "")
+        return [ids[0] if len(ids) == 1 else np.concatenate([np.zeros(0, np.int32), *ids]) for ids in found]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        split = list(map(self.split, texts))
         if len(self.ids) > REMEMBERED:
             self.older, self.ids = self.ids, {}
         new = []
@@ -204,13 +240,15 @@ class BytePairs:
         """Bytes that each sequence of ids stands for."""
         text = np.repeat(np.arange(len(sequences), dtype=np.int32), np.fromiter(map(len, sequences), np.int64, len(sequences)))
         ids = np.concatenate([np.zeros(0, np.int32), *sequences])
-        self.db.register("ids", pa.table({"text": text, "place": np.arange(len(ids), dtype=np.int64), "id": ids}))
-        spelled = self.db.sql(SPELL_SQL).to_arrow_table()
-        self.db.unregister("ids")
-        out = [b""] * len(sequences)
-        for i, letters in zip(spelled.column(0).to_pylist(), spelled.column(1).to_pylist()):
-            out[i] = letters.encode("latin-1")
-        return out
+        out: list[list[bytes]] = [[] for _ in sequences]
+        for start in range(0, len(ids), DECODED_AT_ONCE):
+            part = slice(start, start + DECODED_AT_ONCE)
+            self.db.register("ids", pa.table({"text": text[part], "place": np.arange(len(ids[part]), dtype=np.int64), "id": ids[part]}))
+            spelled = self.db.sql(SPELL_SQL).to_arrow_table()
+            self.db.unregister("ids")
+            for i, letters in zip(spelled.column(0).to_pylist(), spelled.column(1).to_pylist()):
+                out[i].append(letters.encode("latin-1"))
+        return list(map(b"".join, out))
 
 
 def _worker(make: Callable[[BytePairs], Callable], ranks) -> Callable:

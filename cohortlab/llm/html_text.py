@@ -2,7 +2,7 @@
 
 Every paragraph gives its container, and half to the container above, points for its length
 and commas, less the share of its text in links. The article around the best container is
-kept; on a page that marks no article, everything but the parts that are mostly links. Parts
+kept, with those beside it that aren't mostly links; on a page that marks no article, everything but the parts that are mostly links. Parts
 that are never content are left out: menus, headers, footers, sidebars, forms, adverts,
 notices and comments.
 """
@@ -70,6 +70,16 @@ def parse(html: str) -> Node:
     """A tree of elements and text; unclosed elements end as browsers end them."""
     root = here = Node("root", None)
     end = 0
+    opened: Counter[str] = Counter()
+
+    def closed(upto: Node) -> Node:
+        """End all open elements down from ``upto``; what follows belongs to its parent."""
+        at = here
+        while at is not upto.parent:
+            opened[at.tag] -= 1
+            at = at.parent
+        return at
+
     for tag in _MARKUP.finditer(html):
         if tag.start() > end:
             here.items.append(html[end : tag.start()])
@@ -78,31 +88,32 @@ def parse(html: str) -> Node:
             continue
         name = tag[3].lower()
         if tag[2]:
-            at = here
-            while at.parent and at.tag != name:
-                at = at.parent
-            if at.parent:
-                here = at.parent
+            if opened[name]:
+                at = here
+                while at.tag != name:
+                    at = at.parent
+                here = closed(at)
             continue
-        if name in BLOCKS:
+        if name in BLOCKS and opened["p"]:
             at = here
             while at.parent and at.tag not in BLOCKS and at.tag not in DROPPED and at.tag != "form":
                 at = at.parent
             if at.tag == "p":
-                here = at.parent
-        if name in CLOSES:
+                here = closed(at)
+        if name in CLOSES and any(opened[t] for t in CLOSES[name][0]):
             ends, bounds = CLOSES[name]
             at = here
             while at.parent and at.tag not in ends and at.tag not in bounds:
                 at = at.parent
             if at.tag in ends:
-                here = at.parent
+                here = closed(at)
         named = " ".join(a or b or c for a, b, c in _NAMED.findall(tag[4])) if "=" in tag[4] else ""
         marks = frozenset(DROPPED_NAMES.findall(named.lower())) if named and name not in KEPT_TAGS else frozenset()
         node = Node(name, here, marks | {"form"} if name == "form" else marks)
         here.items.append(node)
         if name not in VOID and not tag[4].endswith("/"):
             here = node
+            opened[name] += 1
     if end < len(html):
         here.items.append(html[end:])
     return root
@@ -112,30 +123,31 @@ def blocks(node: Node) -> Iterator[tuple[Node, str, int]]:
     """(container, text, letters in links) of each block below ``node``, in page order."""
     parts: list[str] = []
     linked = 0
-    stack: list[tuple[Node, int, bool]] = [(node, 0, node.tag == "a")]
     holder = node
+    # Each open element with the next of its items, whether it is in a link, and its block.
+    stack: list[tuple[Node, int, bool, Node]] = [(node, 0, node.tag == "a", node)]
     while stack:
-        at, i, link = stack.pop()
+        at, i, link, block = stack.pop()
         if i == len(at.items):
             if at.tag in BLOCKS or not stack:
-                if text := " ".join(unescape("".join(parts)).split()):
+                if text := " ".join("".join(parts).split()):
                     yield holder, text, linked
                 parts, linked = [], 0
-                holder = next((n for n, _, _ in reversed(stack) if n.tag in BLOCKS), node)
+                holder = stack[-1][3] if stack else node
             continue
-        stack.append((at, i + 1, link))
+        stack.append((at, i + 1, link, block))
         item = at.items[i]
         if isinstance(item, str):
-            parts.append(item)
-            linked += len(" ".join(unescape(item).split())) if link else 0
+            parts.append(unescape(item))  # before joining: a reference doesn't go on behind a tag
+            linked += len(" ".join(parts[-1].split())) if link else 0
         elif item.tag in ("br", "hr", "img"):
             parts.append(" ")
         elif not item.dropped:
             if item.tag in BLOCKS:
-                if text := " ".join(unescape("".join(parts)).split()):
+                if text := " ".join("".join(parts).split()):
                     yield holder, text, linked
                 parts, linked, holder = [], 0, item
-            stack.append((item, 0, link or item.tag == "a"))
+            stack.append((item, 0, link or item.tag == "a", item if item.tag in BLOCKS else block))
 
 
 def weigh(root: Node) -> list[Node]:
@@ -219,7 +231,11 @@ def main_text(html: str | None) -> str:
     article = best
     while article and article.tag not in ("article", "main"):
         article = article.parent
-    return "\n".join([text for _, text, _ in blocks(article)] if article else without_links(root, best))
+    if not article:
+        return "\n".join(without_links(root, best))
+    weigh(root)
+    beside = [n for n in article.parent.items if isinstance(n, Node) and n.tag == article.tag and not n.dropped]
+    return "\n".join(text for n in beside if n is article or 2 * n.links <= n.letters for _, text, _ in blocks(n))
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

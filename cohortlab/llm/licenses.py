@@ -9,6 +9,7 @@ only: the words that tell licenses apart, such as version numbers, must stand as
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -88,9 +89,10 @@ class Scanner:
         """(first word, label) of every place where a phrase's words stand consecutively."""
         found = []
         for phrase, label in self.phrases:
-            start = joined.find(phrase)
+            word, counted, start = 0, 0, joined.find(phrase)
             while start >= 0:
-                found.append((joined.count(b" ", 0, start), label))
+                word, counted = word + joined.count(b" ", counted, start), start
+                found.append((word, label))
                 start = joined.find(phrase, start + 1)
         return found
 
@@ -108,14 +110,19 @@ class Scanner:
             hit = match.search(text, low, min(len(text), near * 16 + 16 + len(words) + 2 * errors))
             if hit and sum(hit.fuzzy_counts) <= errors:
                 spans[hit.span() + (label,)] = (sum(hit.fuzzy_counts), -len(words), hit.start(), hit.end(), label, len(words))
-        kept: list[tuple] = []
+        starts: list[int] = []  # of the spans kept, which don't overlap
+        kept: dict[int, tuple] = {}
         for span in sorted(spans.values()):
-            if all(span[3] <= k[2] or span[2] >= k[3] for k in kept):
-                kept.append(span)
-        return [
-            Span(label, text.count(" ", 0, start), text.count(" ", 0, end), edits, 1 - edits / size)
-            for edits, _, start, end, label, size in sorted(kept, key=lambda k: k[2])
-        ]
+            at = bisect(starts, span[2])
+            if (not at or kept[starts[at - 1]][3] <= span[2]) and (at == len(starts) or span[3] <= starts[at]):
+                starts.insert(at, span[2])
+                kept[span[2]] = span
+        out, word, counted = [], 0, 0
+        for edits, _, start, end, label, size in map(kept.__getitem__, starts):
+            word += text.count(" ", counted, start)
+            last, counted = word + text.count(" ", start, end), start
+            out.append(Span(label, word, last, edits, 1 - edits / size))
+        return out
 
 
 def _scan() -> Callable:

@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.text import documents, stored
 
-#: Repetition rates of at most this many sources are sent to every executor; a few kilobytes
-#: each, they are joined by a shuffle beyond it.
-BROADCAST_SOURCES = 2_000
-
 
 def tempered_weights(sizes: DataFrame, exponent: float = 0.7) -> DataFrame:
     """Weights (source, weight) by size to a power: below 1 it lifts small sources."""
@@ -68,8 +64,6 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 1) -> DataFrame:
     """
     steps = F.pandas_udf(_poisson_steps, "array<double>")
     rates = stored(rates.select(F.col("source").alias("_mix_source"), steps("rate").alias("_mix_steps")), "mix_rates")
-    if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
     columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("mix_copy", "mix_key")]
     identity = [c for c in ("doc_id", "text") if c in docs.columns]
     # 53 bits of the hash make a uniform number between 0 and 1.

@@ -5,7 +5,8 @@ gives two signature values, the smallest and the largest hashed shingle; bands o
 signature propose candidates. Documents with equal sets are one class from the start, so a
 group of copies, however large, costs one signature row. Within each band bucket the smallest
 id leads; documents sharing a leader are compared exactly, on full sets, in blocks of bounded
-size, and only a spanning set of the links found leaves a block. Connected components of the
+size that all hold the leader. Documents linked to the leader, if only through others, belong
+together already, so just those left apart meet the other blocks. Connected components of the
 links are the groups of near duplicates.
 
 Two documents with the required similarity miss every common bucket with a probability below
@@ -31,13 +32,15 @@ from cohortlab.llm.text import WordHashes, documents, map_chunks, shingles, spac
 @dataclass(frozen=True)
 class Settings:
     """``similarity`` in percent of the union; ``permutations`` give twice as many values,
-    read in bands of ``rows``; ``block`` documents are compared with as many others at once."""
+    read in bands of ``rows``. Up to about ``block`` documents are compared at once, fewer if they
+    have more than ``block_shingles`` shingles."""
 
     shingle: int = 5
     similarity: int = 80
     permutations: int = 48
     rows: int = 4
     block: int = 256
+    block_shingles: int = 4_000_000
     seed: int = 20240229
 
 
@@ -87,7 +90,7 @@ def _signatures(s: Settings):
 
 
 def _spanning_links(task: pa.Table, s: Settings) -> pa.Table:
-    """Links from the smallest id of each group of documents connected within one block."""
+    """(member, low): the smallest id that each document of one block is connected with."""
     ids = task.column("member").to_numpy()
     hashes = WordHashes()
     sets = [shingles(hashes.of(space_words(t.as_py())), s.shingle) for t in task.column("text")]
@@ -118,26 +121,54 @@ def _spanning_links(task: pa.Table, s: Settings) -> pa.Table:
                 reached |= front
             group[reached] = start
             group[start] = start
-    tied = ids[group] != ids
-    return pa.table({"a": pa.array(ids[group][tied], pa.int64()), "b": pa.array(ids[tied], pa.int64())})
+    return pa.table({"member": pa.array(ids, pa.int64()), "low": pa.array(ids[group] if len(ids) else ids, pa.int64())})
 
 
-def candidate_blocks(classes: DataFrame, block: int) -> DataFrame:
-    """Comparison tasks (leader, i, j) of each class representative that has company.
+def led_members(classes: DataFrame, s: Settings) -> DataFrame:
+    """(leader, member, blocks) of each class representative that shares a band bucket.
 
-    Representatives sharing a band bucket share its leader, so every candidate pair meets in
-    some task of that leader. A group of more than ``block`` members is dealt into blocks and
-    each pair of blocks is one task, so no task grows with its group.
+    Representatives sharing a bucket share its leader, so every candidate pair has a leader in
+    common. ``blocks`` tells how many blocks hold the leader's members.
     """
-    entries = classes.select("rep", F.explode("bands").alias("key"))
+    entries = classes.select("rep", "size", F.explode("bands").alias("key"))
     buckets = entries.groupBy("key").agg(F.min("rep").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    led = entries.join(buckets, "key").where("rep != leader").select("leader", F.col("rep").alias("member")).distinct()
-    sizes = led.groupBy("leader").agg(F.ceil((F.count("*") + 1) / block).cast("int").alias("blocks"))
-    members = led.join(sizes, "leader").union(sizes.select("leader", "leader", "blocks"))
-    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    return members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "leader", "member", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
-    )
+    led = entries.join(buckets, "key").where("rep != leader").select("leader", F.col("rep").alias("member"), "size").distinct()
+    blocks = F.greatest(F.ceil((F.count("*") + 1) / s.block), F.ceil(F.sum("size") / s.block_shingles)).cast("int")
+    return led.join(led.groupBy("leader").agg(blocks.alias("blocks")), "leader").select("leader", "member", "blocks")
+
+
+def _dealt(key: str, parts: str) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.col(parts)).cast("int")
+
+
+def _all(parts: str) -> F.Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
+def compared_links(docs: DataFrame, led: DataFrame, s: Settings) -> DataFrame:
+    """Links (a, b) that connect all documents of ``docs`` (doc_id, text) alike under one leader."""
+    texts = docs.withColumnRenamed("doc_id", "member")
+    keys = ("leader", "i", "j")
+
+    def compare(task: pa.Table) -> pa.Table:
+        found = _spanning_links(task, s)
+        return found.append_column("leader", pa.array([task.column("leader")[0].as_py()] * len(found), pa.int64()))
+
+    def met(tasks: DataFrame, label: str) -> DataFrame:
+        return stored(texts.join(tasks, "member").groupBy(*keys).applyInArrow(compare, "member long, low long, leader long"), label)
+
+    zero = F.lit(0).alias("i")
+    own = led.select("leader", "member", zero, _dealt("member", "blocks").alias("j"))
+    leaders = led.select("leader", "blocks").distinct()
+    first = met(own.union(leaders.select("leader", "leader", zero, _all("blocks").alias("j"))), "links")
+
+    # Whoever isn't connected with the leader in its own block may still be with someone in another.
+    apart = first.where("low != leader").join(leaders.where("blocks > 1"), "leader").select("leader", "member", "blocks").distinct()
+    fronts = apart.groupBy("leader").agg(F.ceil(F.count("*") / s.block).cast("int").alias("fronts"))
+    left = apart.join(fronts, "leader").select("leader", "member", _dealt("member", "fronts").alias("i"), _all("blocks").alias("j"))
+    right = led.join(fronts, "leader").select("leader", "member", _all("fronts").alias("i"), _dealt("member", "blocks").alias("j"))
+    second = met(left.union(right).distinct(), "further_links")
+    return first.union(second).where("low != member").select(F.col("low").alias("a"), F.col("member").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -154,17 +185,9 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     signed = stored(
         map_chunks(docs, partial(_signatures, settings), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures"
     )
-    classes = signed.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("rep"), F.any_value("bands").alias("bands"))
-    tasks = candidate_blocks(classes, settings.block)
-
-    def compare(task: pa.Table) -> pa.Table:
-        return _spanning_links(task, settings)
-
-    compared = (
-        docs.withColumnRenamed("doc_id", "member").join(tasks, "member")
-        .groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")
-    )
-    found = connected_components(stored(compared, "links"))
+    classes = signed.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("rep"), F.any_value("bands").alias("bands"), F.any_value("n_shingles").alias("size"))
+    led = stored(led_members(classes, settings), "candidates")
+    found = connected_components(compared_links(docs, led, settings))
     named = classes.select("digest", "rep").join(found, F.col("rep") == F.col("node"), "left")
     named = named.select("digest", F.coalesce("component", "rep").alias("found"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id"))

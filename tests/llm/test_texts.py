@@ -199,6 +199,9 @@ PAGES = {
     "<form id=page><div><p>All in one form.</p><form class=search>Find</form><select><option>x</select></div></form>": "All in one form.",
     "<form>Bare text<br>in a form</form>": "Bare text in a form",
     "<div class=post-widget><p>Short article.</p></div><div class=comments><p>A much longer comment, which says a lot.</p></div>": "Short article.",
+    "<main><article><p>First.</p></article><article><p>Second, longer.</p></article><article><a href=x>More of this</a></article></main>": "First.\nSecond, longer.",
+    "<p>A tag splits &<i>amp;</i> but not &amp;amp;.</p>": "A tag splits &amp; but not &amp;.",
+    "<p><b>Bold<p>Next</b> and on</p></i>": "Bold\nNext and on",
     "": "", "<html></html>": "", "just text": "just text", "<p>1 < 2 and 3 > 2</p>": "1 < 2 and 3 > 2",
 }
 
@@ -225,5 +228,5 @@ def test_toxicity_on_held_out_texts(spark):
     assert right >= 290
     assert all(0 <= r.toxicity_score <= 1 for r in scored.values()) and not scored[9000].toxic_text
     assert toxicity.without_toxic(docs, model).columns == docs.columns
-    with pytest.raises(ValueError):
-        toxicity.train(docs, labels.where("toxic = 0"))
+    untaught = toxicity.train(docs, labels.where("toxic = 0"))
+    assert toxicity.with_toxicity(docs, untaught).where("toxic_text OR toxicity_score > 0.001").isEmpty()
