@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.graph import connected_components
+from cohortlab.llm.joins import possibly_in
 from cohortlab.llm.text import WordHashes, documents, map_chunks, shingles, space_words, stored
 
 
@@ -155,7 +156,7 @@ def compared_links(docs: DataFrame, led: DataFrame, s: Settings) -> DataFrame:
         return found.append_column("leader", pa.array([task.column("leader")[0].as_py()] * len(found), pa.int64()))
 
     def met(tasks: DataFrame, label: str) -> DataFrame:
-        return stored(texts.join(tasks, "member").groupBy(*keys).applyInArrow(compare, "member long, low long, leader long"), label)
+        return stored(possibly_in(texts, tasks, "member").join(tasks, "member").groupBy(*keys).applyInArrow(compare, "member long, low long, leader long"), label)
 
     zero = F.lit(0).alias("i")
     own = led.select("leader", "member", zero, _dealt("member", "blocks").alias("j"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.llm.joins import possibly_in
+
 #: A host name has at most 253 characters, so at most 127 labels.
 MOST_LABELS = 127
 
@@ -41,19 +43,6 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     return known.withColumn("valid_to", following).where("listed").select("entry", "category", F.col("changed_at").alias("valid_from"), "valid_to")
 
 
-def possibly_named(keys: DataFrame, entries: DataFrame, bits: int = 25) -> DataFrame:
-    """Rows of ``keys`` whose ``entry`` may be one of ``entries``, and few others.
-
-    A table of ``2 ** bits`` bits, one per hash of an entry, goes to every executor: at most
-    half a million rows, whatever the list's length.
-    """
-    mark = F.pmod(F.xxhash64("entry"), F.lit(1 << bits))
-    slot, bit = F.shiftright(mark, 6).alias("slot"), (mark % 64).cast("int").alias("bit")
-    held = entries.select(slot, bit).distinct().groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("held"))
-    marked = keys.withColumns({"slot": slot, "bit": bit}).join(F.broadcast(held), "slot")
-    return marked.where("shiftrightunsigned(held, bit) & 1 = 1").drop("slot", "bit", "held")
-
-
 def blocked_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """Per row of ``captures`` (page_id, url, fetched_at): host, categories and blocked.
 
@@ -67,7 +56,7 @@ def blocked_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     named = captures.select("page_id", "url", "fetched_at", url_host(F.col("url")).alias("host"))
     asked = named.select("host", "fetched_at").where("host IS NOT NULL AND fetched_at IS NOT NULL").distinct()
     intervals = validity_intervals(changes)
-    keys = possibly_named(asked.withColumn("entry", F.explode(host_suffixes(F.col("host")))), intervals)
+    keys = possibly_in(asked.withColumn("entry", F.explode(host_suffixes(F.col("host")))), intervals, "entry")
     keys = keys.withColumn("part", F.pmod(F.xxhash64("host", "fetched_at"), F.lit(parts)))
     active = intervals.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     met = keys.join(active, ["entry", "part"]).where("fetched_at >= valid_from AND (valid_to IS NULL OR fetched_at < valid_to)")
