@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made: ContextVar[list[str] | None] = ContextVar("made_run_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; one below its warehouse folder when it names none."""
@@ -25,7 +30,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     """A fresh folder for the tables of one run, below the shared folder."""
-    return os.path.join(shared_folder(spark), "cohortlab", f"{label}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(shared_folder(spark), "cohortlab", f"{label}-{uuid.uuid4().hex[:12]}")
+    if _made.get() is not None:
+        _made.get().append(path)
+    return path
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete the run folders made inside the block when it ends, also after an error.
+
+    Gives the list of them, in the order of their making; a folder taken off the list stays.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+        jvm = spark.sparkContext._jvm
+        for path in made:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
