@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.llm import byte_pairs, mixing, near_duplicates, quality, toxicity
 from cohortlab.llm.text import stored
+from cohortlab.sources.storage import temporary_folders
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,8 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` table."""
+    """Apply all stages to the folder's ``documents`` table.
+
+    Each stage's table is deleted once the next one is written; the last one stays.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    previous: list[str] = []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "_"))
+        with temporary_folders(spark) as made:
+            made += previous
+            docs = stored(stage(spark, docs, data_dir), name.replace(" ", "_"))
+            previous = [made.pop()]
     return docs
