@@ -7,9 +7,9 @@ in every word, and ends when no word has a pair left. The task keeps what it fou
 texts. Decoding joins the ids with the vocabulary and aggregates each text's letters in order.
 
 A word longer than ``LONG_WORD`` bytes is first cut between bytes that stand side by side in
-no token, which no merge can cross. A part that is still longer contracts all places of its
-lowest-ranked pair in one pass, as far as that equals one contraction after the other, so a
-run of a million equal letters takes a few passes.
+no token, which no merge can cross. A part that is still longer has a recursive query of its own,
+whose passes contract all places of the lowest-ranked pair as far as that equals one contraction
+after the other, so a run of a million equal letters takes a few passes.
 """
 
 from __future__ import annotations
@@ -68,33 +68,39 @@ WITH RECURSIVE state(word, id, tok, rank, done) AS (
 SELECT word, id, tok FROM state WHERE done ORDER BY id
 """
 
-# One pass over long parts. ``take`` marks every place of a part's lowest-ranked pair, every
-# second one where they overlap. Contracting a place can make a pair of lower rank with a
-# neighbour, which would come first; the pass then ends there (``final``) and goes no further.
-LONG_PASS_SQL = """
-WITH paired AS (
-  SELECT s.word, s.id, s.tok, m.merged AS rank, min(m.merged) OVER (PARTITION BY s.word) AS best
-  FROM (SELECT *, if(lead(word) OVER w = word, lead(tok) OVER w, NULL) AS nxt FROM long_parts WINDOW w AS (ORDER BY id)) s
-  LEFT JOIN merges m ON m.lft = s.tok AND m.rgt = s.nxt
-), islands AS (
-  SELECT *, coalesce(rank = best, false) AS candidate,
-    row_number() OVER (ORDER BY id) - row_number() OVER (PARTITION BY word, coalesce(rank = best, false) ORDER BY id) AS island
-  FROM paired
-), taken AS (
-  SELECT *, candidate AND row_number() OVER (PARTITION BY word, candidate, island ORDER BY id) % 2 = 1 AS take FROM islands
-), sided AS (
-  SELECT *, CASE WHEN lag(word, 2) OVER w = word AND lag(take, 2) OVER w THEN best WHEN lag(word) OVER w = word THEN lag(tok) OVER w END AS before,
-    if(lead(word, 2) OVER w = word, lead(tok, 2) OVER w, NULL) AS after
-  FROM taken WINDOW w AS (ORDER BY id)
-), ends AS (
-  SELECT s.word, min(s.id) AS final
-  FROM sided s LEFT JOIN merges l ON l.lft = s.before AND l.rgt = s.best LEFT JOIN merges r ON r.lft = s.best AND r.rgt = s.after
-  WHERE s.take AND (l.merged < s.best OR r.merged < s.best) GROUP BY s.word
-), contracted AS (
-  SELECT s.word, s.id, s.tok, s.best, s.take AND s.id <= coalesce(e.final, s.id) AS hit FROM sided s LEFT JOIN ends e USING (word)
+# The same for long parts, all places of a part's lowest-ranked pair in one pass: ``take`` marks
+# them, every second one where they overlap. Contracting a place can make a pair of lower rank with
+# a neighbour, which would come first; the pass then ends there (``final``) and goes no further.
+# Rows are kept by ``id``, so a pass replaces those of the last; a contracted token's row is null.
+LONG_MERGE_SQL = """
+WITH RECURSIVE state(word, id, tok) USING KEY (id) AS (
+  SELECT word, id, tok FROM long_parts
+  UNION ALL (
+    WITH paired AS (
+      SELECT s.word, s.id, s.tok, m.merged AS rank, min(m.merged) OVER (PARTITION BY s.word) AS best
+      FROM (SELECT *, if(lead(word) OVER w = word, lead(tok) OVER w, NULL) AS nxt FROM state WHERE tok IS NOT NULL WINDOW w AS (ORDER BY id)) s
+      LEFT JOIN merges m ON m.lft = s.tok AND m.rgt = s.nxt
+    ), islands AS (
+      SELECT *, coalesce(rank = best, false) AS candidate,
+        row_number() OVER (ORDER BY id) - row_number() OVER (PARTITION BY word, coalesce(rank = best, false) ORDER BY id) AS island
+      FROM paired WHERE best IS NOT NULL
+    ), taken AS (
+      SELECT *, candidate AND row_number() OVER (PARTITION BY word, candidate, island ORDER BY id) % 2 = 1 AS take FROM islands
+    ), sided AS (
+      SELECT *, CASE WHEN lag(word, 2) OVER w = word AND lag(take, 2) OVER w THEN best WHEN lag(word) OVER w = word THEN lag(tok) OVER w END AS before,
+        if(lead(word, 2) OVER w = word, lead(tok, 2) OVER w, NULL) AS after
+      FROM taken WINDOW w AS (ORDER BY id)
+    ), ends AS (
+      SELECT s.word, min(s.id) AS final
+      FROM sided s LEFT JOIN merges l ON l.lft = s.before AND l.rgt = s.best LEFT JOIN merges r ON r.lft = s.best AND r.rgt = s.after
+      WHERE s.take AND (l.merged < s.best OR r.merged < s.best) GROUP BY s.word
+    ), contracted AS (
+      SELECT s.word, s.id, s.tok, s.best, s.take AND s.id <= coalesce(e.final, s.id) AS hit FROM sided s LEFT JOIN ends e USING (word)
+    )
+    SELECT word, id, CASE WHEN hit THEN best WHEN lag(hit) OVER (ORDER BY id) THEN NULL ELSE tok END FROM contracted
+  )
 )
-SELECT word, id, if(hit, best, tok) AS tok
-FROM (SELECT *, lag(hit) OVER (ORDER BY id) AS gone FROM contracted) WHERE gone IS NOT TRUE ORDER BY id
+SELECT word, id, tok FROM state WHERE tok IS NOT NULL ORDER BY id
 """
 
 # The connection has one thread and keeps the order of the subquery, so the aggregate meets a
@@ -192,17 +198,13 @@ class BytePairs:
             start = end
 
     def _merge_long(self, parts: dict[int, bytes]) -> pa.Table:
-        """Merge parts of over ``LONG_WORD`` bytes; each pass replaces the rows of the last."""
+        """Merge parts of over ``LONG_WORD`` bytes."""
         letters = np.frombuffer(b"".join(parts.values()), np.uint8)
         part = np.repeat(np.array(list(parts), np.int32), [len(p) for p in parts.values()])
-        rows = pa.table({"word": part, "id": np.arange(len(letters), dtype=np.int64), "tok": self.byte_ids[letters]})
-        while True:
-            self.db.register("long_parts", rows)
-            merged = self.db.sql(LONG_PASS_SQL).to_arrow_table()
-            self.db.unregister("long_parts")
-            if merged.num_rows == rows.num_rows:
-                return merged
-            rows = merged
+        self.db.register("long_parts", pa.table({"word": part, "id": np.arange(len(letters), dtype=np.int64), "tok": self.byte_ids[letters]}))
+        merged = self.db.sql(LONG_MERGE_SQL).to_arrow_table()
+        self.db.unregister("long_parts")
+        return merged
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; null counts as empty."""

@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from cohortlab.sources.storage import shared_folder
 
 from made_up_text import prose
 
@@ -14,9 +15,16 @@ def write(spark, folder, rows, labels):
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(os.path.join(folder, "labels.parquet"))
 
 
-def test_empty_tables(spark, scratch):
+def kept_folders(spark):
+    folder = os.path.join(shared_folder(spark).removeprefix("file:"), "cohortlab")
+    return set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+
+def test_empty_tables_and_one_folder_left(spark, scratch):
     write(spark, scratch, [], [])
+    before = kept_folders(spark)
     assert corpus_pipeline.run(spark, scratch).count() == 0
+    assert [name.split("-")[0] for name in kept_folders(spark) - before] == ["token_ids"]
 
 
 def test_stages_drop_what_they_should(spark, scratch):
