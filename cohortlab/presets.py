@@ -39,6 +39,12 @@ ZERO_OR_RANGE = ("run_days_wk", "run_km_session", "pace_min_km")
 
 MEASURES = tuple(MEASURE_RANGES)
 
+# Decimals with which forms record a measure, where it isn't one.
+MEASURE_DECIMALS = {
+    "age": 0, "pir": 2, "run_days_wk": 0, "pace_min_km": 2, "run_years": 0, "race_level": 0,
+    "calories": 0, "sodium_mg": 0, "sbp": 0, "dbp": 0,
+}
+
 # 0/1 coded integer columns of a survey form; anything else but null is a bad code.
 CODE_COLUMNS = ("sex", "is_runner", "diabetes_risk", "ckd_risk")
 # Intake requests carry no kidney label, so only these codes are checked there.
