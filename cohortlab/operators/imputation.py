@@ -63,7 +63,7 @@ def uniforms(keys: np.ndarray, *salt: int) -> np.ndarray:
     """Numbers above 0 and below 1 that depend on key and salt alone (splitmix64)."""
     x = keys.copy()
     for s in salt:
-        x += np.uint64(0x9E3779B97F4A7C15) * np.uint64(s + 1)
+        x += np.uint64(0x9E3779B97F4A7C15 * (s + 1) % 2**64)
         x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
         x ^= x >> np.uint64(31)
