@@ -107,6 +107,14 @@ def test_single_class_train_set_is_rejected(spark, study):
         modeling.fit_models(one_class)
 
 
+def test_train_rows_are_dealt_into_bounded_partitions(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    dealt = modeling.dealt(rows, 100)
+    sizes = [r[0] for r in dealt.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert modeling.dealt(rows, 600).rdd.getNumPartitions() == 2 == modeling.dealt(rows.limit(0).repartition(2), 5).rdd.getNumPartitions()
+
+
 def test_export_reads_back_equal(spark, study):
     exported = models.score_tier_export(spark, study.data_dir)
     assert exported.columns == list(P.EXPORT_COLUMNS)
