@@ -3,9 +3,10 @@
 A word's vector is the sum of hashed embeddings of the word and of its first four and five
 letters, so an inflected or compounded form resembles its stem. Filters of one, two and three
 words slide over the whole text, each keeps its strongest response (max pooling), and a
-logistic unit turns the responses into a score. The model is trained in numpy on a bounded
-sample of labelled documents; a threshold per language is calibrated on sample rows kept out
-of training. Language, source and id are never inputs of a score.
+logistic unit turns the responses into a score. The model learns from every labelled document:
+tasks train on a part each, and their models are averaged after every pass. A fifth is kept out
+of training and calibrates a threshold per language. Language, source and id are never inputs
+of a score.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.text import add_columns, alnum_words, documents, map_chunks
+from cohortlab.llm.text import add_columns, alnum_words, documents, map_chunks, stored
+from cohortlab.sources.storage import temporary_folders
 
 WIDTHS = (1, 2, 3)
 BUCKETS = 1 << 26
@@ -28,10 +30,11 @@ BUCKETS = 1 << 26
 
 @dataclass(frozen=True)
 class Training:
-    """``per_class`` bounds the documents of each label in the sample. A hashed feature gets an
-    embedding if at least ``least_documents`` sample documents hold it; all others count 0."""
+    """``per_task`` is about how many documents one task trains on. A hashed feature gets an
+    embedding if at least ``least_documents`` hold it and it tells the labels apart by more than
+    chance; all others count 0."""
 
-    per_class: int = 1500
+    per_task: int = 2500
     least_documents: int = 4
     dimensions: int = 8
     filters: int = 4
@@ -115,54 +118,93 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(hidden @ self.model.weights + self.model.bias, -30, 30))))
 
 
-def fit(texts: list[str | None], labels: np.ndarray, settings: Training) -> Model:
-    """Train on whole texts and their labels, 0 or 1.
+def _held(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """How many documents of each label hold each feature, within a chunk of documents."""
+    held: dict[int, list[int]] = {}
+    known: dict[bytes, list[int]] = {}
+    for text, label in zip(rows.column("text").to_pylist(), rows.column("toxic").to_pylist()):
+        words = set(alnum_words(text))
+        known.update((w, features(w)) for w in words if w not in known)
+        for bucket in {b for w in words for b in known[w]}:
+            held.setdefault(bucket, [0, 0])[label] += 1
+    counts = np.array(list(held.values()), np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(list(held), pa.int64()), pa.array(counts[:, 0]), pa.array(counts[:, 1])], ["bucket", "clean", "toxic"])
+
+
+def telling_features(kept: DataFrame, totals: list[int], least_documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted features and how much likelier each is in label 1: its log odds, less two standard
+    errors. Features whose odds may be due to chance are left out."""
+    held = map_chunks(kept, lambda: _held, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    clean, toxic = F.col("clean") + 0.5, F.col("toxic") + 0.5
+    odds = F.log(toxic / (totals[1] + 1)) - F.log(clean / (totals[0] + 1))
+    sure = F.abs(odds) - 2 * F.sqrt(1 / clean + 1 / toxic)
+    found = held.where(F.col("clean") + F.col("toxic") >= least_documents).select("bucket", (F.signum(odds) * sure).alias("odds"), sure.alias("sure")).where("sure > 0")
+    found = sorted((r.bucket, r.odds) for r in found.collect())
+    return np.array([b for b, _ in found], np.int64), np.array([o for _, o in found], np.float64)
+
+
+def first_state(odds: np.ndarray, settings: Training) -> dict[str, np.ndarray]:
+    """Tensors before training, with Adam's moments and step count.
 
-    Embeddings start along one direction by how much likelier a feature is in label 1: its log
-    odds, less two standard errors, so that chance counts little. The filters thus begin at
-    words that tell the labels apart; Adam steps then train embeddings, filters and the
-    logistic unit together.
+    Embeddings start along one direction by their odds, so the filters begin at words that tell
+    the labels apart; training then moves embeddings, filters and the logistic unit together.
     """
     rng = np.random.default_rng(settings.seed)
-    split = [alnum_words(t) for t in texts]
-    hashed = {w: features(w) for w in {w for words in split for w in words}}
-    held: dict[int, list[int]] = {}
-    for words, label in zip(split, labels.tolist()):
-        for bucket in {b for word in set(words) for b in hashed[word]}:
-            held.setdefault(bucket, [0, 0])[label] += 1
-    totals = np.bincount(labels, minlength=2)
-    buckets = np.array(sorted(b for b, n in held.items() if sum(n) >= settings.least_documents), np.int64)
-    counts = np.array([held[b] for b in buckets.tolist()], np.float64).reshape(-1, 2) + 0.5
-    odds = np.log(counts[:, 1] / (totals[1] + 1)) - np.log(counts[:, 0] / (totals[0] + 1))
-    odds = np.sign(odds) * np.maximum(np.abs(odds) - 2 * np.sqrt((1 / counts).sum(axis=1)), 0)
     direction = np.ones(settings.dimensions) / np.sqrt(settings.dimensions)
     tensors = {"e": np.concatenate([np.zeros((1, settings.dimensions)), odds[:, None] * direction])}
     for width in WIDTHS:
         tensors[f"k{width}"] = rng.normal(0, 0.1, (width, settings.dimensions, settings.filters)) + direction[:, None] / width
     n_filters = settings.filters * len(WIDTHS)
     tensors |= {"shift": np.full(n_filters, -0.5), "weights": np.full(n_filters, 0.3), "bias": np.array([-1.0])}
-    place = {int(b): i + 1 for i, b in enumerate(buckets)}
-    at = {w: ([place.get(b, 0) for b in found] + [0, 0])[:3] for w, found in hashed.items()}
-    rows = [np.array([at[w] for w in words], np.int64).reshape(-1, 3) for words in split]
-    moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in tensors.items()}
-    weight = len(labels) / (2.0 * np.maximum(totals, 1))
-    step = 0
-    for _ in range(settings.epochs):
-        order = rng.permutation(len(rows))
-        for start in range(0, len(order), settings.batch):
-            chosen = order[start : start + settings.batch]
-            step += 1
-            grads = _gradients(tensors, [rows[i] for i in chosen], labels[chosen], weight)
-            for name, grad in grads.items():
-                first, second = moments[name]
-                first += 0.1 * (grad - first)
-                second += 0.001 * (grad * grad - second)
-                tensors[name] -= settings.rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-            tensors["e"][0] = 0
-    return Model(
-        buckets, tensors["e"].astype(np.float32), {w: tensors[f"k{w}"].astype(np.float32) for w in WIDTHS},
-        tensors["shift"].astype(np.float32), tensors["weights"].astype(np.float32), float(tensors["bias"][0]),
-    )
+    moments = {f"{m} {k}": np.zeros_like(v) for m in ("first", "second") for k, v in tensors.items()}
+    return tensors | moments | {"step": np.zeros(1)}
+
+
+def one_pass(state: dict[str, np.ndarray], docs: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, settings: Training, seed: int) -> None:
+    """Adam steps over some documents, once each, changing ``state``."""
+    order = np.random.default_rng(seed).permutation(len(docs))
+    for start in range(0, len(order), settings.batch):
+        chosen = order[start : start + settings.batch]
+        state["step"] += 1
+        for name, grad in _gradients(state, [docs[i] for i in chosen], labels[chosen], weight).items():
+            first, second = state[f"first {name}"], state[f"second {name}"]
+            first += 0.1 * (grad - first)
+            second += 0.001 * (grad * grad - second)
+            state[name] -= settings.rate * (first / (1 - 0.9 ** state["step"])) / (np.sqrt(second / (1 - 0.999 ** state["step"])) + 1e-8)
+        state["e"][0] = 0
+
+
+def averaged_pass(docs: DataFrame, state: dict[str, np.ndarray], weight: np.ndarray, settings: Training, seed: int) -> dict[str, np.ndarray]:
+    """The mean, by documents, of what each part of ``docs`` (part, place, toxic, words) makes of ``state``."""
+    shared = docs.sparkSession.sparkContext.broadcast(state)
+
+    def learn(group: pa.Table) -> pa.Table:
+        group = group.sort_by("place")
+        mine = {k: v.copy() for k, v in shared.value.items()}
+        words = [np.frombuffer(w, np.int32).reshape(-1, 3) for w in group.column("words").to_pylist()]
+        one_pass(mine, words, group.column("toxic").to_numpy(), weight, settings, seed)
+        return pa.table({"n": [len(words)], "state": [np.concatenate([v.ravel() for v in mine.values()]).tobytes()]})
+
+    learned = docs.groupBy("part").applyInArrow(learn, "n long, state binary").rdd.map(lambda r: (r.n, r.n * np.frombuffer(r.state)))
+    n, total = learned.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+    ends = np.cumsum([v.size for v in state.values()])[:-1]
+    return {k: part.reshape(v.shape) for (k, v), part in zip(state.items(), np.split(total / n, ends))}
+
+
+def _places(model) -> Callable:
+    """Embedding rows of each document's words, as bytes of 32-bit numbers."""
+    known: dict[bytes, np.ndarray] = {}
+
+    def work(rows: pa.RecordBatch) -> list:
+        texts = [alnum_words(t) for t in rows.column("text").to_pylist()]
+        new = list({w for words in texts for w in words if w not in known})
+        if len(known) + len(new) > 300_000:
+            known.clear()
+            new = list({w for words in texts for w in words})
+        known.update(zip(new, model.value.rows_of(new).astype(np.int32)))
+        return [[b"".join(known[w].tobytes() for w in words) for words in texts]]
+
+    return work
 
 
 def _gradients(t: dict[str, np.ndarray], docs: list[np.ndarray], labels: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
@@ -210,33 +252,45 @@ def no_model(settings: Training) -> Model:
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> Model:
-    """Train on documents (doc_id, text, lang) that ``labels`` (doc_id, toxic) marks 0 or 1.
+    """Train on all documents (doc_id, text, lang) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    The sample holds at most ``per_class`` documents of each label, picked by a hash of their
-    ids. A fifth of it calibrates the thresholds: per language, the lowest score from which on
-    at most one calibration document in a hundred of those without the label would be called
-    toxic, between 0.5 and 0.9; 0.7 for a language with fewer than 50 of them. Without documents
-    of both labels to learn from, the model calls nothing toxic.
+    A fifth of them, by a hash of their ids, calibrates the thresholds: per language, the lowest
+    score from which on at most one calibration document in a hundred of those without the label
+    would be called toxic, between 0.5 and 0.9; 0.7 for a language with fewer than 50 of them.
+    Without documents of both labels to learn from, the model calls nothing toxic.
     """
-    marked = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = F.xxhash64("doc_id", F.lit(settings.seed))
-    sample = marked.where("toxic = 0").orderBy(order).limit(settings.per_class).union(marked.where("toxic = 1").orderBy(order).limit(settings.per_class))
-    chosen = docs.join(F.broadcast(sample), "doc_id")  # at most twice per_class rows
-    found = chosen.select("toxic", "lang", "text").collect()
-    found.sort(key=lambda r: xxhash.xxh3_64_intdigest((r.text or "").encode()))
-    aside, kept = found[::5], [r for i, r in enumerate(found) if i % 5]
-    if len({r.toxic for r in kept}) < 2:
-        return no_model(settings)
-    model = fit([r.text for r in kept], np.array([r.toxic for r in kept]), settings)
-    scorer = Scorer(model)
-    clean: dict[str, list[float]] = {}
-    for r in aside:
-        if not r.toxic:
-            clean.setdefault(r.lang or "", []).append(scorer.score(r.text))
-    model.thresholds = {lang: float(np.clip(np.quantile(s, 0.99) + 0.01, 0.5, 0.9)) for lang, s in clean.items() if len(s) >= 50}
+    spark = docs.sparkSession
+    marked = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    place = F.xxhash64("doc_id", F.lit(settings.seed))
+    with temporary_folders(spark):
+        found = stored(docs.select("doc_id", "lang", "text").join(marked, "doc_id").select(place.alias("place"), "toxic", "lang", "text"), "labelled")
+        aside = F.pmod("place", F.lit(5)) == 0
+        kept = found.where(~aside)
+        counts = dict(kept.groupBy("toxic").count().collect())
+        if len(counts) < 2:
+            return no_model(settings)
+        totals = [counts[0], counts[1]]
+        buckets, odds = telling_features(kept.select("text", "toxic"), totals, settings.least_documents)
+        state = first_state(odds, settings)
+        parts = -(-sum(totals) // settings.per_task)
+        shared = spark.sparkContext.broadcast(_model(buckets, state))
+        numbered = add_columns(kept.select("place", "toxic", "text"), partial(_places, shared), "words binary")
+        numbered = stored(numbered.select(F.pmod(F.xxhash64("place"), F.lit(parts)).alias("part"), "place", "toxic", "words"), "numbered")
+        weight = sum(totals) / (2.0 * np.array(totals))
+        for epoch in range(settings.epochs):
+            state = averaged_pass(numbered, state, weight, settings, settings.seed + epoch)
+        model = _model(buckets, state)
+        clean = with_toxicity(found.where(aside & (F.col("toxic") == 0)).select("lang", "text"), model)
+        limits = clean.groupBy(F.coalesce("lang", F.lit("")).alias("lang")).agg(F.count("*").alias("n"), F.percentile("toxicity_score", F.lit(0.99)).alias("high"))
+        model.thresholds = {r.lang: float(np.clip(r.high + 0.01, 0.5, 0.9)) for r in limits.where("n >= 50").collect()}
     return model
 
 
+def _model(buckets: np.ndarray, state: dict[str, np.ndarray]) -> Model:
+    small = {k: v.astype(np.float32) for k, v in state.items()}
+    return Model(buckets, small["e"], {w: small[f"k{w}"] for w in WIDTHS}, small["shift"], small["weights"], float(state["bias"][0]))
+
+
 def _score(model, place: int, lang: int) -> Callable:
     scorer = Scorer(model.value)
 
@@ -251,7 +305,7 @@ def _score(model, place: int, lang: int) -> Callable:
 def with_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Append ``toxicity_score`` (0 to 1) and ``toxic_text``, whether it reaches the threshold
     of the row's ``lang``. Null and empty texts get the model's score of no words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     return add_columns(docs, partial(_score, shared, docs.columns.index("text"), docs.columns.index("lang")), "toxicity_score double, toxic_text boolean")
 
 

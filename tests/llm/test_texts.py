@@ -230,3 +230,12 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.without_toxic(docs, model).columns == docs.columns
     untaught = toxicity.train(docs, labels.where("toxic = 0"))
     assert toxicity.with_toxicity(docs, untaught).where("toxic_text OR toxicity_score > 0.001").isEmpty()
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """A made-up insult that 20 of 13,000 toxic texts hold is learned, though each task sees a part."""
+    n = 26_000
+    texts = spark.range(n).selectExpr("id AS doc_id", "concat('w', id % 97, ' w', id % 89, IF(id % 2 = 0, concat(' w', id % 83), IF(id < 40, ' snotfink', ' grubbler'))) AS text", "'en' AS lang")
+    model = toxicity.train(texts, texts.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic"))
+    scorer = toxicity.Scorer(model)
+    assert scorer.score("w3 w5 snotfink") > 0.5 > scorer.score("w3 w5 w7")
