@@ -4,23 +4,26 @@ A word's vector is the sum of hashed embeddings of the word and of its first fou
 letters, so an inflected or compounded form resembles its stem. Filters of one, two and three
 words slide over the whole text, each keeps its strongest response (max pooling), and a
 logistic unit turns the responses into a score. The model learns from every labelled document:
-tasks train on a part each, and their models are averaged after every pass. A fifth is kept out
+a copy of it trains on each part of them, and the copies are averaged after every pass. A fifth is kept out
 of training and calibrates a threshold per language. Language, source and id are never inputs
 of a score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.joins import possibly_in
 from cohortlab.llm.text import add_columns, alnum_words, documents, map_chunks, stored
 from cohortlab.sources.storage import temporary_folders
 
@@ -30,7 +33,7 @@ BUCKETS = 1 << 26
 
 @dataclass(frozen=True)
 class Training:
-    """``per_task`` is about how many documents one task trains on. A hashed feature gets an
+    """``per_task`` is about how many documents a task trains on at a time. A hashed feature gets an
     embedding if at least ``least_documents`` hold it and it tells the labels apart by more than
     chance; all others count 0."""
 
@@ -160,7 +163,7 @@ def first_state(odds: np.ndarray, settings: Training) -> dict[str, np.ndarray]:
     return tensors | moments | {"step": np.zeros(1)}
 
 
-def one_pass(state: dict[str, np.ndarray], docs: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, settings: Training, seed: int) -> None:
+def one_pass(state: dict[str, np.ndarray], docs: Sequence[np.ndarray], labels: np.ndarray, weight: np.ndarray, settings: Training, seed: int) -> None:
     """Adam steps over some documents, once each, changing ``state``."""
     order = np.random.default_rng(seed).permutation(len(docs))
     for start in range(0, len(order), settings.batch):
@@ -174,19 +177,33 @@ def one_pass(state: dict[str, np.ndarray], docs: list[np.ndarray], labels: np.nd
         state["e"][0] = 0
 
 
-def averaged_pass(docs: DataFrame, state: dict[str, np.ndarray], weight: np.ndarray, settings: Training, seed: int) -> dict[str, np.ndarray]:
-    """The mean, by documents, of what each part of ``docs`` (part, place, toxic, words) makes of ``state``."""
-    shared = docs.sparkSession.sparkContext.broadcast(state)
+def dealt_parts(numbered: DataFrame, parts: int) -> RDD:
+    """Rows of ``numbered`` (place, toxic, words) with their ``part``, each part whole and in order.
 
-    def learn(group: pa.Table) -> pa.Table:
-        group = group.sort_by("place")
-        mine = {k: v.copy() for k, v in shared.value.items()}
-        words = [np.frombuffer(w, np.int32).reshape(-1, 3) for w in group.column("words").to_pylist()]
-        one_pass(mine, words, group.column("toxic").to_numpy(), weight, settings, seed)
-        return pa.table({"n": [len(words)], "state": [np.concatenate([v.ravel() for v in mine.values()]).tobytes()]})
-
-    learned = docs.groupBy("part").applyInArrow(learn, "n long, state binary").rdd.map(lambda r: (r.n, r.n * np.frombuffer(r.state)))
-    n, total = learned.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+    Every pass reads the same shuffled rows, so they are dealt only once. A task holds up to eight
+    parts, fewer as long as cores are idle, and passes on one model for all of them.
+    """
+    tasks = max(min(parts, numbered.sparkSession.sparkContext.defaultParallelism), -(-parts // 8))
+    part = F.pmod(F.xxhash64("place"), F.lit(parts)).cast("int").alias("part")
+    dealt = numbered.select(part, "place", "toxic", "words").repartitionById(tasks, "part")
+    return dealt.sortWithinPartitions("part", "place").rdd
+
+
+def averaged_pass(docs: RDD, state: dict[str, np.ndarray], weight: np.ndarray, settings: Training, seed: int) -> dict[str, np.ndarray]:
+    """The mean, by documents, of what each part of ``docs`` (see `dealt_parts`) makes of ``state``."""
+    shared = docs.context.broadcast(state)
+
+    def learn(rows: Iterator) -> Iterator[tuple[int, np.ndarray]]:
+        n, total = 0, 0.0
+        for _, part in groupby(rows, lambda r: r.part):
+            mine = {k: v.copy() for k, v in shared.value.items()}
+            words, labels = zip(*((np.frombuffer(r.words, np.int32).reshape(-1, 3), r.toxic) for r in part))
+            one_pass(mine, words, np.array(labels), weight, settings, seed)
+            n, total = n + len(words), total + len(words) * np.concatenate([v.ravel() for v in mine.values()])
+        if n:
+            yield n, total
+
+    n, total = docs.mapPartitions(learn).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
     ends = np.cumsum([v.size for v in state.values()])[:-1]
     return {k: part.reshape(v.shape) for (k, v), part in zip(state.items(), np.split(total / n, ends))}
 
@@ -207,24 +224,24 @@ def _places(model) -> Callable:
     return work
 
 
-def _gradients(t: dict[str, np.ndarray], docs: list[np.ndarray], labels: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
+def _gradients(t: dict[str, np.ndarray], docs: Sequence[np.ndarray], labels: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
     """Loss gradients of a batch; through the pooling only the strongest window of each filter counts."""
-    pooled, windows = [], []
-    for width in WIDTHS:
-        kernel = t[f"k{width}"]
-        known = [t["e"] @ kernel[j] for j in range(width)]
-        for rows in docs:
+    n, f = len(docs), t["k1"].shape[2]
+    pooled = np.zeros((n, len(WIDTHS) * f))
+    windows = {width: np.full((n, f, width, 3), -1) for width in WIDTHS}  # embedding rows of each strongest window
+    for w, width in enumerate(WIDTHS):
+        known = t["e"] @ np.concatenate(list(t[f"k{width}"]), axis=1)
+        for i, rows in enumerate(docs):
             if len(rows) < width:
-                pooled.append(np.zeros(kernel.shape[2]))
-                windows.append(np.full(kernel.shape[2], -1))
                 continue
-            response = sum(known[j][rows[j : len(rows) - width + 1 + j]].sum(axis=1) for j in range(width))
+            word = known.take(rows[:, 0], axis=0)
+            word += known.take(rows[:, 1], axis=0)
+            word += known.take(rows[:, 2], axis=0)
+            response = sum(word[j : len(rows) - width + 1 + j, j * f : (j + 1) * f] for j in range(width))
             best = response.argmax(axis=0)
-            pooled.append(response[best, np.arange(response.shape[1])])
-            windows.append(best)
-    n, f = len(docs), t["k1"].shape[2]
-    pooled_all = np.array(pooled).reshape(len(WIDTHS), n, f)
-    hidden = pooled_all.transpose(1, 0, 2).reshape(n, -1) + t["shift"]
+            pooled[i, w * f : (w + 1) * f] = response[best, np.arange(f)]
+            windows[width][i] = rows[best[:, None] + np.arange(width)]
+    hidden = pooled + t["shift"]
     active = np.maximum(hidden, 0)
     score = 1 / (1 + np.exp(-np.clip(active @ t["weights"] + t["bias"], -30, 30)))
     out = (score - labels) * weight[labels] / n
@@ -232,14 +249,13 @@ def _gradients(t: dict[str, np.ndarray], docs: list[np.ndarray], labels: np.ndar
     grads = {"weights": active.T @ out + 1e-4 * t["weights"], "bias": np.array([out.sum()]), "shift": back.sum(axis=0), "e": np.zeros_like(t["e"])}
     for w, width in enumerate(WIDTHS):
         kernel, grad = t[f"k{width}"], np.zeros_like(t[f"k{width}"])
-        for i, rows in enumerate(docs):
-            for k in np.flatnonzero(back[i, w * f : (w + 1) * f]):
-                at, value = windows[w * n + i][k], back[i, w * f + k]
-                if at < 0:
-                    continue
-                for j in range(width):
-                    grad[j, :, k] += value * t["e"][rows[at + j]].sum(axis=0)
-                    np.add.at(grads["e"], rows[at + j], value * kernel[j, :, k])
+        values = back[:, w * f : (w + 1) * f]
+        i, k = np.nonzero((values != 0) & (windows[width][:, :, 0, 0] >= 0))
+        value = values[i, k][:, None]
+        for j in range(width):
+            rows = windows[width][i, k, j]
+            np.add.at(grad[j].T, k, value * t["e"][rows].sum(axis=1))
+            np.add.at(grads["e"], rows, (value * kernel[j].T[k])[:, None])
         grads[f"k{width}"] = grad
     return grads
 
@@ -260,10 +276,14 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     Without documents of both labels to learn from, the model calls nothing toxic.
     """
     spark = docs.sparkSession
-    marked = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    doc_id = F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    marked = labels.where("toxic IN (0, 1)").select(doc_id, "toxic").where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     place = F.xxhash64("doc_id", F.lit(settings.seed))
     with temporary_folders(spark):
-        found = stored(docs.select("doc_id", "lang", "text").join(marked, "doc_id").select(place.alias("place"), "toxic", "lang", "text"), "labelled")
+        # Labels grow with the documents, so they are merged and not gathered on the driver; texts
+        # without a label stay out of the shuffle.
+        texts = possibly_in(docs.select("doc_id", "lang", "text"), marked, "doc_id").join(marked.hint("merge"), "doc_id")
+        found = stored(texts.select(place.alias("place"), "toxic", "lang", "text"), "labelled")
         aside = F.pmod("place", F.lit(5)) == 0
         kept = found.where(~aside)
         counts = dict(kept.groupBy("toxic").count().collect())
@@ -274,8 +294,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
         state = first_state(odds, settings)
         parts = -(-sum(totals) // settings.per_task)
         shared = spark.sparkContext.broadcast(_model(buckets, state))
-        numbered = add_columns(kept.select("place", "toxic", "text"), partial(_places, shared), "words binary")
-        numbered = stored(numbered.select(F.pmod(F.xxhash64("place"), F.lit(parts)).alias("part"), "place", "toxic", "words"), "numbered")
+        numbered = dealt_parts(add_columns(kept.select("place", "toxic", "text"), partial(_places, shared), "words binary"), parts)
         weight = sum(totals) / (2.0 * np.array(totals))
         for epoch in range(settings.epochs):
             state = averaged_pass(numbered, state, weight, settings, settings.seed + epoch)

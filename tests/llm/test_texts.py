@@ -239,3 +239,28 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     model = toxicity.train(texts, texts.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic"))
     scorer = toxicity.Scorer(model)
     assert scorer.score("w3 w5 snotfink") > 0.5 > scorer.score("w3 w5 w7")
+
+
+def test_training_rows_are_shuffled_once_for_all_passes(spark):
+    rows = spark.range(3000).selectExpr("id AS place", "CAST(id % 2 AS INT) AS toxic", "CAST('' AS BINARY) AS words")
+    dealt = toxicity.dealt_parts(rows, 100)
+    found = dealt.mapPartitionsWithIndex(lambda task, part: [(r.part, task, r.place) for r in part]).collect()
+    assert sorted(place for _, _, place in found) == list(range(3000))
+    tasks = {part: {t for p, t, _ in found if p == part} for part in range(100)}
+    assert all(len(t) == 1 for t in tasks.values())
+    assert max(Counter(t for (t,) in tasks.values()).values()) <= -(-100 // max(13, min(100, spark.sparkContext.defaultParallelism)))
+    tracker, shuffled = spark.sparkContext.statusTracker(), []
+    for name in ("first pass", "second pass"):
+        spark.sparkContext.setJobGroup(name, name)
+        dealt.count()
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(name) for s in tracker.getJobInfo(j).stageIds]
+        shuffled.append(sum(s.numCompletedTasks for s in stages if s))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert shuffled == [dealt.getNumPartitions()] * 2
+
+
+def test_toxicity_labels_may_have_ids_of_another_type(spark):
+    texts = spark.range(600).selectExpr("CAST(id AS INT) AS doc_id", "IF(id % 2 = 0, 'fine words', 'snotfink words') AS text", "'en' AS lang")
+    labels = spark.range(600).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS toxic").union(spark.sql("SELECT 1L << 40, 1"))
+    scorer = toxicity.Scorer(toxicity.train(texts, labels))
+    assert scorer.score("snotfink words") > 0.5 > scorer.score("fine words")
