@@ -105,6 +105,21 @@ def test_feature_sets_share_test_rows_and_the_full_models(spark, sf001):
         assert (got["all", r.model].auc, got["all", r.model].accuracy) == pytest.approx((r.auc, r.accuracy))
 
 
+def test_feature_sets_derive_the_model_rows_once(spark, sf001, monkeypatch):
+    kept = []
+    fit = predictors.modeling.fit_models
+
+    def spy(train, *args, **kwargs):
+        kept.append("InMemoryTableScan" in train._jdf.queryExecution().executedPlan().toString())
+        return fit(train, *args, **kwargs)
+
+    study_for(spark, sf001).models
+    monkeypatch.setattr(predictors.modeling, "fit_models", spy)
+    predictors.compare_feature_sets(spark, sf001)
+    assert kept == [True] * 3
+    assert "InMemoryTableScan" not in study_for(spark, sf001).split._jdf.queryExecution().executedPlan().toString()
+
+
 def test_retrained_model_is_saved_with_its_scaling(spark, sf001, scratch):
     got = {r.model: r for r in followup.retrain_on_confirmed_ckd(spark, sf001, f"{scratch}/model").collect()}
     assert got["retrained"].n_test == got["deployed"].n_test > 0
