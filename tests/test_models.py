@@ -115,6 +115,15 @@ def test_train_rows_are_dealt_into_bounded_partitions(spark):
     assert modeling.dealt(rows, 600).rdd.getNumPartitions() == 2 == modeling.dealt(rows.limit(0).repartition(2), 5).rdd.getNumPartitions()
 
 
+def test_forest_keeps_no_node_ids_and_grows_the_same_trees(study):
+    train = study.train.where("person_id % 4 = 0").persist()
+    params = {**P.FOREST_PARAMS, "numTrees": 5}
+    plain, cached = (modeling.fit_models(train, scaler=study.scaler, forest_params=p).forest for p in (params, {**params, "cacheNodeIds": True}))
+    train.unpersist()
+    assert not plain.getCacheNodeIds()
+    assert [t.toDebugString.split("\n", 1)[1] for t in plain.trees] == [t.toDebugString.split("\n", 1)[1] for t in cached.trees]
+
+
 def test_export_reads_back_equal(spark, study):
     exported = models.score_tier_export(spark, study.data_dir)
     assert exported.columns == list(P.EXPORT_COLUMNS)
