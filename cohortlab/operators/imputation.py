@@ -59,15 +59,26 @@ class Equation:
     spread: float
 
 
-def uniforms(keys: np.ndarray, *salt: int) -> np.ndarray:
-    """Numbers above 0 and below 1 that depend on key and salt alone (splitmix64)."""
+def mixed(keys: np.ndarray, *salt: int) -> np.ndarray:
+    """64 even bits that depend on key and salt alone (splitmix64); salts may be given one after another."""
     x = keys.copy()
     for s in salt:
         x += np.uint64(0x9E3779B97F4A7C15 * (s + 1) % 2**64)
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            x ^= x >> np.uint64(shift)
+            x *= np.uint64(factor)
         x ^= x >> np.uint64(31)
-    return ((x >> np.uint64(12)).astype(float) + 0.5) / 2.0**52
+    return x
+
+
+def unit(bits: np.ndarray) -> np.ndarray:
+    """Numbers above 0 and below 1 from even bits."""
+    return ((bits >> np.uint64(12)).astype(float) + 0.5) / 2.0**52
+
+
+def uniforms(keys: np.ndarray, *salt: int) -> np.ndarray:
+    """Numbers above 0 and below 1 that depend on key and salt alone."""
+    return unit(mixed(keys, *salt))
 
 
 def fill(table: np.ndarray, gaps: np.ndarray, keys: np.ndarray, measures: Sequence[Measure], copy: int, rounds: Sequence[Sequence[Equation]]) -> np.ndarray:

@@ -33,14 +33,17 @@ def with_shuffled_features(rows: DataFrame, features: Sequence[str], key: str, l
     def shuffle(group: pa.Table) -> pa.Table:
         group = group.drop_columns(["block"]).sort_by([(c, "ascending") for c in ("key", "label", *features)])
         keys = group.column("key").to_numpy().view(np.uint64)
-        out = [group.add_column(0, "name", pa.array([UNCHANGED] * len(group)))]
         for i, feature in enumerate(features):
             order = np.argsort(uniforms(keys, seed, i), kind="stable")
             source = np.empty_like(order)
             source[order] = np.roll(order, -1)
-            mixed = group.set_column(group.column_names.index(feature), feature, group.column(feature).take(pa.array(source)))
-            out.append(mixed.add_column(0, "name", pa.array([feature] * len(group))))
-        return pa.concat_tables(out)
-
-    schema = "name string, key long, label int, " + ", ".join(f"`{f}` double" for f in features)
-    return plain.where("key IS NOT NULL").withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).groupBy("block").applyInArrow(shuffle, schema)
+            group = group.append_column(f"mixed {i}", group.column(feature).take(pa.array(source)))
+        return group
+
+    values = [*features, *(f"mixed {i}" for i in range(len(features)))]
+    schema = "key long, label int, " + ", ".join(f"`{v}` double" for v in values)
+    blocked = plain.where("key IS NOT NULL").withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
+    # Each row leaves its block once, with its own and its mixed values; Spark then makes a row per name.
+    wide = blocked.groupBy("block").applyInArrow(shuffle, schema)
+    turns = wide.select(F.posexplode(F.array(*[F.lit(n) for n in (*features, UNCHANGED)])).alias("turn", "name"), "*")
+    return turns.select("name", "key", "label", *[F.when(F.col("turn") == i, F.col(f"mixed {i}")).otherwise(F.col(f"`{f}`")).alias(f) for i, f in enumerate(features)])

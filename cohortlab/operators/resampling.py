@@ -20,19 +20,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.operators.imputation import uniforms
+from cohortlab.operators.imputation import mixed, unit
 
-CHUNK = 4096
+CHUNK = 10_000
 #: P(X <= k) of a Poisson variable with mean 1.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
+#: The draw that a number's first 16 bits decide, or _OPEN where the later bits matter.
+_OPEN = 255
+_ENDS = np.searchsorted(_POISSON, np.arange(2**16 + 1) / 2**16)
+_DRAWS = np.where(_ENDS[:-1] == _ENDS[1:], _ENDS[:-1], _OPEN).astype(np.uint8)
 _SEGMENT = "name string, low double, inner boolean, sums binary"
 _AREAS = "name string, copy int, n long, auc double, accuracy double"
 
 
 def poisson_weights(keys: np.ndarray, copies: int, seed: int) -> np.ndarray:
     """How often each row counts (rows by copies); copy 0 counts every row once."""
-    drawn = [np.searchsorted(_POISSON, uniforms(keys, seed, copy)) for copy in range(1, copies + 1)]
-    return np.column_stack([np.ones(len(keys)), *drawn])
+    weights = np.ones((copies + 1, len(keys)), np.uint8)
+    seeded = mixed(keys, seed)
+    for copy in range(1, copies + 1):
+        bits = mixed(seeded, copy)
+        drawn = _DRAWS.take((bits >> np.uint64(48)).view(np.int64), out=weights[copy], mode="clip")
+        still = np.flatnonzero(drawn == _OPEN)
+        drawn[still] = np.searchsorted(_POISSON, unit(bits[still]))
+    return weights.T
+
+
+def area(scores: np.ndarray, positive: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighed pairs of a positive and a lower negative row in each copy, ties half; ``scores`` rise."""
+    ups, downs = np.flatnonzero(positive), np.flatnonzero(~positive)
+    below = np.zeros((weights.shape[1], len(downs) + 1))
+    np.cumsum(weights.T.take(downs, axis=1), axis=1, out=below[:, 1:])
+    lower, upto = (np.searchsorted(scores[downs], scores[ups], side) for side in ("left", "right"))
+    return np.array([w @ (b[lower] + b[upto]) for w, b in zip(weights.T.take(ups, axis=1).astype(float), below)]) / 2
+
+
+def append(total: np.ndarray, sums: np.ndarray) -> None:
+    """Add the sums of higher scores to ``total``: positives, negatives, hits and area of each copy."""
+    total[3] += sums[3] + sums[0] * total[1]
+    total[:3] += sums[:3]
+
+
+def with_own_area(sums: np.ndarray) -> np.ndarray:
+    """The sums of a single score, whose rows are all tied."""
+    return np.vstack([sums, sums[0] * sums[1] / 2])
 
 
 class Stretch:
@@ -44,24 +74,37 @@ class Stretch:
         self.last: tuple[float, np.ndarray] | None = None
         self.inner: tuple[float, np.ndarray] | None = None
 
-    def add(self, scores: np.ndarray, sums: np.ndarray) -> None:
-        """Go on with distinct rising ``scores``; the first may repeat the last one added."""
-        if self.last and self.last[0] == scores[0]:
-            sums[0] += self.last[1]
+    def add(self, scores: np.ndarray, positive: np.ndarray, hit: np.ndarray, weights: np.ndarray) -> None:
+        """Go on with rows in the order of their scores, none below those added before."""
+        marks = np.stack([positive, ~positive, hit]).astype(np.float32)
+        sums = lambda rows: (marks[:, rows] @ weights[rows].astype(np.float32)).astype(float)
+        start, end = np.searchsorted(scores, scores[0], "right"), np.searchsorted(scores, scores[-1], "left")
+        self._add_score(scores[0], sums(slice(0, start)))
+        if start < end:
+            self._close_last()
+            rows = slice(start, end)
+            self._add_inner(scores[start], np.vstack([sums(rows), area(scores[rows], positive[rows], weights[rows])]))
+        if start <= end:
+            self._add_score(scores[-1], sums(slice(end, None)))
+
+    def _add_score(self, score: float, sums: np.ndarray) -> None:
+        if self.last and self.last[0] == score:
+            sums += self.last[1]
+        else:
+            self._close_last()
+        self.last = score, sums
+
+    def _close_last(self) -> None:
+        if self.last and not self.first:
+            self.first = self.last
         elif self.last:
-            scores, sums = np.r_[self.last[0], scores], np.concatenate([self.last[1][None], sums])
-        self.last = scores[-1], sums[-1]
-        scores, sums = scores[:-1], sums[:-1]
-        if not self.first and len(scores):
-            self.first = scores[0], sums[0]
-            scores, sums = scores[1:], sums[1:]
-        if len(scores):
-            if not self.inner:
-                self.inner = scores[0], np.zeros((4, sums.shape[2]))
-            total = self.inner[1]
-            positives, negatives = sums[:, 0], sums[:, 1]
-            total[3] += (positives * (total[1] + np.cumsum(negatives, axis=0) - negatives / 2)).sum(axis=0)
-            total[:3] += sums.sum(axis=0)
+            self._add_inner(self.last[0], with_own_area(self.last[1]))
+        self.last = None
+
+    def _add_inner(self, low: float, sums: np.ndarray) -> None:
+        if not self.inner:
+            self.inner = low, np.zeros_like(sums)
+        append(self.inner[1], sums)
 
     def segments(self) -> pa.RecordBatch:
         found = [(s, s is self.inner) for s in (self.first, self.inner, self.last) if s]
@@ -88,11 +131,8 @@ def _stretches(copies: int, seed: int, threshold: float, batches: Iterator[pa.Re
                     if current:
                         yield current.segments()
                     current = Stretch(name)
-                score, label = scores[rows], labels[rows, None] == 1
-                weights = poisson_weights(keys[rows].view(np.uint64), copies, seed)
-                sums = np.stack([weights * label, weights * ~label, weights * (label == (score[:, None] > threshold))], axis=1)
-                firsts = np.flatnonzero(np.r_[True, np.diff(score) > 0])
-                current.add(score[firsts], np.add.reduceat(sums, firsts, axis=0))
+                score, positive = scores[rows], labels[rows] == 1
+                current.add(score, positive, positive == (score > threshold), poisson_weights(keys[rows].view(np.uint64), copies, seed))
     if current:
         yield current.segments()
 
@@ -106,9 +146,7 @@ def _joined(copies: int) -> Callable[[pa.Table], pa.Table]:
         for _, same in groupby(rows, key=lambda r: (r["low"], r["inner"])):
             same = list(same)
             sums = sum(np.frombuffer(r["sums"]).reshape(-1, copies + 1) for r in same)
-            own = sums[3] if same[0]["inner"] else sums[0] * sums[1] / 2
-            total[3] += own + sums[0] * total[1]
-            total[:3] += sums[:3]
+            append(total, sums if same[0]["inner"] else with_own_area(sums))
         positives, negatives, hits, area = total
         n, pairs = positives + negatives, positives * negatives
         return pa.table({

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.operators.imputation import uniforms
 from cohortlab.operators.permutation import UNCHANGED, with_shuffled_features
 from cohortlab.operators.resampling import poisson_weights, resampled_measures
 from cohortlab.operators.roc_test import compare_areas
@@ -31,6 +32,15 @@ def rows() -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True)
 
 
+def test_weights_take_a_byte_each_and_follow_the_distribution():
+    keys = np.random.default_rng(2).integers(0, 2**63, 200_000).astype(np.uint64)
+    weights = poisson_weights(keys, copies=2, seed=3)
+    assert weights.nbytes == weights.size == 3 * len(keys)
+    upto = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
+    for copy in (1, 2):
+        assert (weights[:, copy] == np.searchsorted(upto, uniforms(keys, 3, copy))).all()
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_resampled_measures_equal_all_pairs(spark, rows, partitions):
     before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
@@ -103,6 +113,14 @@ def test_shuffled_features_keep_all_values_and_move_each(spark):
     assert (told.told != told.key).all() and sorted(told.told) == list(range(500))
 
 
+def test_rows_leave_their_block_once_for_all_features(spark):
+    people = spark.range(60).select("id", (F.col("id") % 2).alias("y"), F.rand(3).alias("a"), F.rand(4).alias("b"), F.when(F.col("id") > 9, F.rand(5)).alias("c"))
+    blocks = with_shuffled_features(people, ["a", "b", "c"], "id", "y")
+    plan = blocks._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("FlatMapGroupsInArrow")
+    assert blocks.count() == 4 * 60 and blocks.where("c IS NULL").count() == 4 * 10
+
+
 def test_a_useless_feature_loses_nothing(spark):
     people = spark.range(4000).select("id", F.rand(1).alias("told"), F.rand(2).alias("useless")).withColumn("y", (F.col("told") + F.rand(4) > 1).cast("int"))
     mixed = with_shuffled_features(people, ["told", "useless"], "id", "y")
